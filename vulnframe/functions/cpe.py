@@ -49,7 +49,7 @@ def cpe_attributes(uri: Column) -> dict[str, Column]:
     guarded = F.regexp_replace(F.regexp_replace(rest, r"\\\\", "\u0001"), r"\\:", "\u0002")
     parts = F.transform(
         F.split(guarded, ":"),
-        lambda p: F.regexp_replace(F.regexp_replace(p, "\u0001", r"\\\\\\\\"), "\u0002", r"\\\\:"))
+        lambda p: F.regexp_replace(F.regexp_replace(p, "\u0001", r"\\\\"), "\u0002", r"\\:"))
     ok = uri.startswith(PREFIX)
     out = {}
     for i, name in enumerate(CPE_FIELDS[:-1]):
