@@ -17,30 +17,38 @@ from ..sources import feed as pages
 from ..sources.tables import read_table
 
 
-def crawl_summary(feed_files: DataFrame) -> DataFrame:
-    """Per crawl: landings, valid and bad, records, distinct CVEs, gaps, landing times."""
+def landing_facts(feed_files: DataFrame) -> DataFrame:
+    """One compact row per landing: validity, header, record count and record ids.
+
+    Everything the crawl reports need, without the page bodies, so streamed
+    landings can be accumulated cheaply.
+    """
     parsed = pages.parse_pages(pages.landings(feed_files))
-    per_landing = parsed.select(
-        "crawl_id", "valid",
-        F.when(F.col("valid"), F.size("records")).otherwise(0).alias("n_rec"))
-    counts = per_landing.groupBy("crawl_id").agg(
+    return parsed.select(
+        "path", "crawl_id", "landed_at", "valid", "start_index", "results_per_page",
+        "total_results",
+        F.when(F.col("valid"), F.size("records")).otherwise(0).cast("bigint").alias("n_records"),
+        F.when(F.col("valid"), F.transform("records", lambda r: F.get_json_object(r, "$.cve.id")))
+        .alias("ids"))
+
+
+def summarize_landings(facts: DataFrame) -> DataFrame:
+    """Per crawl: landings, valid and bad, records, distinct CVEs, gaps, landing times."""
+    facts = facts.dropDuplicates(["path", "landed_at"])
+    counts = facts.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("n_landings"),
         F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
         F.count(F.when(~F.col("valid"), 1)).alias("n_bad"),
-        F.sum("n_rec").cast("bigint").alias("n_records"))
-    ids = (parsed.where("valid")
-           .select("crawl_id", F.explode("records").alias("raw"))
-           .select("crawl_id", F.get_json_object("raw", "$.cve.id").alias("id"))
+        F.sum("n_records").cast("bigint").alias("n_records"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+    ids = (facts.where("valid")
+           .select("crawl_id", F.explode("ids").alias("id"))
            .where(F.col("id").isNotNull())
            .groupBy("crawl_id").agg(F.countDistinct("id").alias("n_distinct_cves")))
-    valid_headers = parsed.where("valid").select("crawl_id", "landed_at", "start_index",
-                                                 "results_per_page", "total_results")
-    gaps = pages.missing_offsets(valid_headers).groupBy("crawl_id").agg(
+    gaps = pages.missing_offsets(facts.where("valid")).groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("n_missing_pages"))
-    times = feed_files.groupBy("crawl_id").agg(F.min("landed_at").alias("first_landed"),
-                                               F.max("landed_at").alias("last_landed"))
-    return (times.join(counts, "crawl_id", "left").join(ids, "crawl_id", "left")
-            .join(gaps, "crawl_id", "left")
+    return (counts.join(ids, "crawl_id", "left").join(gaps, "crawl_id", "left")
             .select("crawl_id",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ["n_landings", "n_valid", "n_bad", "n_records",
@@ -48,6 +56,11 @@ def crawl_summary(feed_files: DataFrame) -> DataFrame:
                     "first_landed", "last_landed"))
 
 
+def crawl_summary(feed_files: DataFrame) -> DataFrame:
+    """Operator summary of every crawl's landed pages."""
+    return summarize_landings(landing_facts(feed_files))
+
+
 def relanded_pages(feed_files: DataFrame) -> DataFrame:
     """Paths that landed at two or more distinct times, and whether the body changed."""
     return (feed_files.groupBy("path")

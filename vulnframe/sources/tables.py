@@ -66,9 +66,11 @@ def _sort_for_layout(name: str, df: DataFrame) -> DataFrame:
 class TableStore:
     """A folder of committed table versions: ``v=<id>/<table>`` plus ``_commits``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas or TABLES
 
     def path(self, version: str, name: str) -> str:
         return f"{self.root}/v={version}/{name}"
@@ -96,11 +98,12 @@ class TableStore:
         marker = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc), sorted(tables))], _COMMIT)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
-        return self.read_version(version, list(tables))
+        return {n: self.spark.read.schema(df.schema).parquet(self.path(version, n))
+                for n, df in tables.items()}
 
     def read_version(self, version: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-        names = names or list(TABLES)
-        return {n: self.spark.read.schema(_schema_of(n)).parquet(self.path(version, n))
+        names = names or list(self.schemas)
+        return {n: self.spark.read.schema(self.schemas[n]).parquet(self.path(version, n))
                 for n in names}
 
     def current(self, names: list[str] | None = None) -> dict[str, DataFrame] | None:
@@ -108,18 +111,6 @@ class TableStore:
         return None if version is None else self.read_version(version, names)
 
 
-_EXTRA_SCHEMAS: dict[str, T.StructType] = {}
-
-
-def register_schema(name: str, schema: T.StructType) -> None:
-    """Declare the schema of a non-standard table kept in a TableStore."""
-    _EXTRA_SCHEMAS[name] = schema
-
-
-def _schema_of(name: str) -> T.StructType:
-    return TABLES.get(name) or _EXTRA_SCHEMAS[name]
-
-
 def version_id(ts: dt.datetime, tag: str = "") -> str:
     """A version id that sorts by time: ``YYYYmmddTHHMMSSffffff[-tag]``."""
     base = ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
