@@ -400,3 +400,127 @@ def run_export_report_json(spark: SparkSession, root: str, out_dir: str | None =
 def run_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged CVE lookup in one batch."""
     return lookup_requests(read_table(spark, root, "api_requests"), read_table(spark, root, "cves"))
+
+
+# ------------------------------------------------- answering logged requests
+
+TOP_TEN_ROUTES = {"/highest_impact": "impact_score",
+                  "/highest_exploitability": "exploitability_score"}
+
+_BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+
+
+def bound_time(text: Column) -> Column:
+    """A window bound parsed in Spark as ``parse_bound`` does; null when invalid."""
+    from ..functions.parsing import feed_time
+    return F.when(text.rlike(_BOUND_PATTERN), feed_time(F.regexp_replace(text, " ", "T")))
+
+
+def _candidates(cves: DataFrame, impact: DataFrame, desc: DataFrame) -> DataFrame:
+    """Per top-ten route, every CVE that can appear in its answer, with its score."""
+    en = desc.where(F.col("lang") == "en").select("cve_id").distinct()
+    base = (cves.select(F.col("id").alias("cve_id"), "published_at")
+            .where(F.col("published_at") < ts_lit(CUTOFF))
+            .join(en, "cve_id", "left_semi"))
+    newest = newest_version(impact, ["version", "impact_score", "exploitability_score"])
+    out = None
+    for route, score in TOP_TEN_ROUTES.items():
+        part = (newest.where(F.col(score).isNotNull())
+                .select("cve_id", F.lit(route).alias("route"), F.col(score).alias("score")))
+        out = part if out is None else out.unionByName(part)
+    return (base.join(out, "cve_id")
+            .withColumn("day", F.to_date("published_at"))
+            .withColumn("month", F.trunc("day", "month")))
+
+
+def _top_per(cands: DataFrame, by: str, k: int) -> DataFrame:
+    from pyspark.sql.window import Window
+    w = Window.partitionBy("route", by).orderBy(F.col("score").desc(), F.col("cve_id").asc())
+    return cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
+def answer_top_ten_requests(requests: DataFrame, cves: DataFrame, impact: DataFrame,
+                            desc: DataFrame, k: int = 10) -> DataFrame:
+    """Answer every logged top-ten request with its own publication window.
+
+    Requests share answers by (route, window), so each distinct window is
+    answered once. A window's top k is exact but never scans its whole range:
+    candidates come from the top k of each full calendar month inside it, the
+    top k of each remaining full day, and every candidate of its two boundary
+    days, which alone need the exact time test. Requests with an invalid bound
+    get no rows, as the service answers them with an error.
+    """
+    asked = (requests.where(F.col("route").isin(list(TOP_TEN_ROUTES)))
+             .dropDuplicates(["request_id"])
+             .select("request_id", "route",
+                     F.coalesce("min_published_at", F.lit(DEFAULT_MIN)).alias("_lo_text"),
+                     F.coalesce("max_published_at", F.lit(DEFAULT_MAX)).alias("_hi_text")))
+    asked = (asked.withColumn("lo", bound_time(F.col("_lo_text")))
+             .withColumn("hi", bound_time(F.col("_hi_text")))
+             .where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
+             .select("request_id", "route", "lo", "hi"))
+    last = ts_lit(CUTOFF) - F.expr("INTERVAL 1 MICROSECOND")
+    windows = (asked.select("route", "lo", "hi").distinct()
+               .withColumn("hi_eff", F.least("hi", last))
+               .where(F.col("lo") <= F.col("hi_eff"))
+               .withColumn("lo_day", F.to_date("lo"))
+               .withColumn("hi_day", F.to_date("hi_eff")))
+    cands = _candidates(cves, impact, desc)
+    span = cands.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
+    if span["d0"] is None:
+        return _empty_answers(requests.sparkSession)
+    # Inner days, clamped to the days that hold candidates at all.
+    a = F.greatest(F.date_add("lo_day", 1), F.lit(span["d0"]))
+    b = F.least(F.date_sub("hi_day", 1), F.lit(span["d1"]))
+    fm_start = F.when(F.dayofmonth(a) == 1, a).otherwise(F.add_months(F.trunc(a, "month"), 1))
+    fm_end = F.when(b == F.last_day(b), F.trunc(b, "month")).otherwise(
+        F.add_months(F.trunc(b, "month"), -1))
+    has_months = (a <= b) & (fm_start <= fm_end)
+    months = F.when(has_months, F.sequence(fm_start, fm_end, F.expr("INTERVAL 1 MONTH")))
+    day_seq = F.when(a <= b, F.sequence(a, b))
+    edge_days = F.when(
+        has_months,
+        F.concat(F.when(a <= F.date_sub(fm_start, 1), F.sequence(a, F.date_sub(fm_start, 1)))
+                 .otherwise(F.array().cast("array<date>")),
+                 F.when(F.date_add(F.last_day(fm_end), 1) <= b,
+                        F.sequence(F.date_add(F.last_day(fm_end), 1), b))
+                 .otherwise(F.array().cast("array<date>")))).otherwise(day_seq)
+    wkey = ["route", "lo", "hi"]
+    w = windows.select(*wkey, "hi_eff", "lo_day", "hi_day", months.alias("_months"),
+                       edge_days.alias("_days"))
+    by_month = (w.select(*wkey, F.explode("_months").alias("month"))
+                .join(_top_per(cands, "month", k), ["route", "month"]))
+    by_day = (w.select(*wkey, F.explode("_days").alias("day"))
+              .join(_top_per(cands, "day", k), ["route", "day"]))
+    edges = (w.select(*wkey, "hi_eff", F.explode(F.array_distinct(F.array("lo_day", "hi_day")))
+                      .alias("day"))
+             .join(cands, ["route", "day"])
+             .where((F.col("published_at") >= F.col("lo"))
+                    & (F.col("published_at") <= F.col("hi_eff"))))
+    cols = [*wkey, "cve_id", "score"]
+    pooled = by_month.select(*cols).unionByName(by_day.select(*cols)).unionByName(
+        edges.select(*cols))
+    from pyspark.sql.window import Window
+    rank = F.row_number().over(Window.partitionBy(*wkey).orderBy(F.col("score").desc(),
+                                                                 F.col("cve_id").asc()))
+    answers = pooled.withColumn("rank", rank).where(F.col("rank") <= k)
+    texts = (desc.where(F.col("lang") == "en").select("cve_id", "value")
+             .join(answers.select("cve_id").distinct(), "cve_id", "left_semi")
+             .groupBy("cve_id").agg(F.min("value").alias("description")))
+    return (asked.join(answers, wkey).join(texts, "cve_id")
+            .select("request_id", F.col("rank").cast("int").alias("rank"),
+                    F.col("cve_id").alias("cve"), "description", "score"))
+
+
+def _empty_answers(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "request_id bigint, rank int, cve string, description string, score decimal(3,1)")
+
+
+@job
+def run_answer_top_ten_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answers to every logged highest-impact and highest-exploitability request."""
+    return answer_top_ten_requests(read_table(spark, root, "api_requests"),
+                                   read_table(spark, root, "cves"),
+                                   read_table(spark, root, "cve_impact"),
+                                   read_table(spark, root, "cve_description"))
