@@ -54,7 +54,10 @@ def upsert(snapshot: DataFrame, batch: DataFrame, keys: list[str], values: list[
                .select(*keys, *values,
                        F.coalesce(F.col("_created_at"), ts).alias("_created_at"),
                        ts.alias("_modified_at")))
-    return kept.select(*keys, *values, "_created_at", "_modified_at").unionByName(applied)
+    # Keep the stored column order.
+    order = [c for c in snapshot.columns if c in set(keys) | set(values)] + [
+        "_created_at", "_modified_at"]
+    return kept.select(*order).unionByName(applied).select(*order)
 
 
 def key_changes(snapshot: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

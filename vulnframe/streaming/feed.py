@@ -83,8 +83,9 @@ def merge_by_arrival(current: DataFrame, batch: DataFrame, keys: list[str], valu
         F.when(wins, F.greatest(ts, F.coalesce(F.col("_old__modified_at"), ts)))
         .otherwise(F.col("_old__modified_at")).alias("_modified_at"),
         F.when(wins, F.col("_arrival")).otherwise(F.col("_old__arrival")).alias("_arrival"))
-    return kept.select(*keys, *values, "_created_at", "_modified_at", "_arrival").unionByName(
-        applied)
+    order = [c for c in current.columns if c in set(keys) | set(values)] + [
+        "_created_at", "_modified_at", "_arrival"]
+    return kept.select(*order).unionByName(applied).select(*order)
 
 
 class StreamLoader:
