@@ -469,25 +469,31 @@ def answer_top_ten_requests(requests: DataFrame, cves: DataFrame, impact: DataFr
     span = cands.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
     if span["d0"] is None:
         return _empty_answers(requests.sparkSession)
-    # Inner days, clamped to the days that hold candidates at all.
-    a = F.greatest(F.date_add("lo_day", 1), F.lit(span["d0"]))
-    b = F.least(F.date_sub("hi_day", 1), F.lit(span["d1"]))
-    fm_start = F.when(F.dayofmonth(a) == 1, a).otherwise(F.add_months(F.trunc(a, "month"), 1))
-    fm_end = F.when(b == F.last_day(b), F.trunc(b, "month")).otherwise(
-        F.add_months(F.trunc(b, "month"), -1))
-    has_months = (a <= b) & (fm_start <= fm_end)
-    months = F.when(has_months, F.sequence(fm_start, fm_end, F.expr("INTERVAL 1 MONTH")))
-    day_seq = F.when(a <= b, F.sequence(a, b))
-    edge_days = F.when(
-        has_months,
-        F.concat(F.when(a <= F.date_sub(fm_start, 1), F.sequence(a, F.date_sub(fm_start, 1)))
-                 .otherwise(F.array().cast("array<date>")),
-                 F.when(F.date_add(F.last_day(fm_end), 1) <= b,
-                        F.sequence(F.date_add(F.last_day(fm_end), 1), b))
-                 .otherwise(F.array().cast("array<date>")))).otherwise(day_seq)
+    # Inner days, clamped to the days that hold candidates at all. Each bound is
+    # its own column so the generated code computes it once.
     wkey = ["route", "lo", "hi"]
-    w = windows.select(*wkey, "hi_eff", "lo_day", "hi_day", months.alias("_months"),
-                       edge_days.alias("_days"))
+    w = (windows
+         .withColumn("a", F.greatest(F.date_add("lo_day", 1), F.lit(span["d0"])))
+         .withColumn("b", F.least(F.date_sub("hi_day", 1), F.lit(span["d1"])))
+         .withColumn("fm_start", F.when(F.dayofmonth("a") == 1, F.col("a"))
+                     .otherwise(F.add_months(F.trunc("a", "month"), 1)))
+         .withColumn("fm_end", F.when(F.col("b") == F.last_day("b"), F.trunc("b", "month"))
+                     .otherwise(F.add_months(F.trunc("b", "month"), -1)))
+         .withColumn("has_months", (F.col("a") <= F.col("b"))
+                     & (F.col("fm_start") <= F.col("fm_end")))
+         .withColumn("head_end", F.date_sub("fm_start", 1))
+         .withColumn("tail_start", F.date_add(F.last_day("fm_end"), 1)))
+    no_days = F.array().cast("array<date>")
+    w = w.select(
+        *wkey, "hi_eff", "lo_day", "hi_day",
+        F.when(F.col("has_months"),
+               F.sequence("fm_start", "fm_end", F.expr("INTERVAL 1 MONTH"))).alias("_months"),
+        F.when(F.col("has_months"),
+               F.concat(F.when(F.col("a") <= F.col("head_end"), F.sequence("a", "head_end"))
+                        .otherwise(no_days),
+                        F.when(F.col("tail_start") <= F.col("b"), F.sequence("tail_start", "b"))
+                        .otherwise(no_days)))
+        .otherwise(F.when(F.col("a") <= F.col("b"), F.sequence("a", "b"))).alias("_days"))
     by_month = (w.select(*wkey, F.explode("_months").alias("month"))
                 .join(_top_per(cands, "month", k), ["route", "month"]))
     by_day = (w.select(*wkey, F.explode("_days").alias("day"))
