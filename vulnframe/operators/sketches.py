@@ -14,8 +14,12 @@ from ..session import job
 from ..sources.tables import read_table
 
 
-def approx_distinct_products(cpe: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct product names (relative error well under 2%)."""
+def approx_distinct_products(cpe: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """Estimated number of distinct product names.
+
+    HyperLogLog++ with 2^15 registers: standard error about 0.6%, so the 2%
+    bound holds at 3.5 standard errors; more registers cost time in every task.
+    """
     return cpe.agg(F.approx_count_distinct(report_product(F.col("cpe23_uri")), rsd)
                    .cast("double").alias("n_products"))
 
