@@ -173,12 +173,12 @@ def top_scored(cves: DataFrame, impact: DataFrame, desc: DataFrame, score: str,
               .where(F.col(score).isNotNull())
               .join(cand, "cve_id", "left_semi"))
     top = ranked.orderBy(F.col(score).desc(), F.col("cve_id").asc()).limit(k)
-    # The winners are at most k rows: broadcasting them is bounded by k.
+    # The winners are at most k rows: broadcasting them is bounded by k, and the
+    # ranking is computed once, here.
     texts = (desc.where(F.col("lang") == "en").select("cve_id", "value")
-             .join(F.broadcast(top.select("cve_id")), "cve_id", "left_semi")
-             .groupBy("cve_id").agg(F.min("value").alias("description")))
-    return (top.join(texts, "cve_id")
-            .orderBy(F.col(score).desc(), F.col("cve_id").asc())
+             .join(F.broadcast(top), "cve_id")
+             .groupBy("cve_id", score).agg(F.min("value").alias("description")))
+    return (texts.orderBy(F.col(score).desc(), F.col("cve_id").asc())
             .select(F.col("cve_id").alias("cve"), "description", score))
 
 
