@@ -35,3 +35,23 @@ def rated_severity(impact: DataFrame) -> DataFrame:
 def domain_position(c: Column, labels: list[str]) -> Column:
     """1-based position of a label in its declared domain (0 when outside)."""
     return F.array_position(F.array(*[F.lit(x) for x in labels]), c)
+
+
+def newest_score(impact: DataFrame, score: str) -> DataFrame:
+    """Per cve_id, ``version`` and ``score`` of its highest-version row (nulls kept).
+
+    Both are decimal(3,1), so the pair packs into one long ordered by version:
+    the maximum is then a plain hash aggregate on a fixed-width value instead of
+    the sort-based aggregate a struct maximum needs.
+    """
+    v = (F.col("version") * 10).cast("long")
+    s = F.when(F.col(score).isNull(), F.lit(0)).otherwise((F.col(score) * 10).cast("long") + 1001)
+    packed = impact.where(F.col("version").isNotNull()).select(
+        "cve_id", (v * 4096 + s).alias("_p"))
+    top = packed.groupBy("cve_id").agg(F.max("_p").alias("_p"))
+    code = F.col("_p") % 4096
+    return top.select(
+        "cve_id",
+        (F.floor(F.col("_p") / 4096) / 10).cast("decimal(3,1)").alias("version"),
+        F.when(code == 0, F.lit(None)).otherwise((code - 1001) / 10).cast("decimal(3,1)")
+        .alias(score))

@@ -24,7 +24,7 @@ from ..functions.cpe import report_product
 from ..schemas import SEVERITY
 from ..session import job
 from ..sources.tables import read_table
-from .ranking import domain_position, newest_version
+from .ranking import domain_position, newest_score, newest_version
 
 CUTOFF = "2024-05-01T00:00:00Z"
 DEFAULT_MIN = "1970-01-01"
@@ -169,7 +169,7 @@ def top_scored(cves: DataFrame, impact: DataFrame, desc: DataFrame, score: str,
     cand = (cves.where((pub >= ts_lit(lo)) & (pub <= ts_lit(hi)) & (pub < ts_lit(cutoff)))
             .select(F.col("id").alias("cve_id"))
             .join(desc.where(F.col("lang") == "en").select("cve_id"), "cve_id", "left_semi"))
-    ranked = (newest_version(impact, ["version", score])
+    ranked = (newest_score(impact, score)
               .where(F.col(score).isNotNull())
               .join(cand, "cve_id", "left_semi"))
     top = ranked.orderBy(F.col(score).desc(), F.col("cve_id").asc()).limit(k)
