@@ -1,13 +1,13 @@
 """Language-model scores by context-tree weighting.
 
 The model predicts a text byte by byte and each byte bit by bit. Every context (the last
-zero to four bytes) and every beginning of a byte has a node with counts of the bits that
+zero to five bytes) and every beginning of a byte has a node with counts of the bits that
 came next in training. A node's own estimate is Krichevsky-Trofimov's; context-tree
 weighting mixes it with those of all longer contexts, by how well each of them would have
 coded the training data. Texts end with a byte that no UTF-8 text holds.
 
 Counts come from all training texts and are added up by Spark. The tree that every task
-holds is built from the ``max_grams`` most frequent runs of five bytes, which bounds it;
+holds is built from the ``max_grams`` most frequent runs of six bytes, which bounds it;
 contexts beyond are predicted from shorter ones.
 
 Beside it stands a word baseline with add-one smoothing. Counts of the most frequent words
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage, job
 from .common import read_table, remainder
 
-DEPTH = 4
+DEPTH = 5
 END = b"\xff"
 _PIECE = 1 << 20
 _TABLE_BITS = 21
@@ -40,7 +40,7 @@ def normal_bytes(text: str | None) -> bytes:
 
 
 def grams(data: bytes) -> Iterator[np.ndarray]:
-    """For each byte and the end: the four bytes before it, newest lowest, then the byte itself."""
+    """For each byte and the end: the five bytes before it, newest lowest, then the byte itself."""
     padded = np.frombuffer(END * DEPTH + data + END, np.uint8)
     for at in range(0, len(data) + 1, _PIECE):
         own = padded[at:at + _PIECE + DEPTH].astype(np.int64)
@@ -77,7 +77,7 @@ class ContextTree:
     def _key(depth: int, gram: np.ndarray, bit: int) -> np.ndarray:
         """Node that predicts a gram's bit (0: highest) from ``depth`` bytes of context."""
         context = (gram >> 8) & ((1 << 8 * depth) - 1)
-        return depth << 40 | context << 8 | 1 << bit | (gram & 255) >> (8 - bit)
+        return depth << 56 | context << 8 | 1 << bit | (gram & 255) >> (8 - bit)
 
     @classmethod
     def fit(cls, keys: np.ndarray, counts: np.ndarray) -> "ContextTree":
@@ -92,7 +92,7 @@ class ContextTree:
         parent, own = [np.zeros(0, int)], [np.zeros(0)] * (DEPTH + 1)
         for depth in range(1, DEPTH + 1):
             node = levels[depth][0]
-            shorter = (depth - 1) << 40 | (node >> 8 & ((1 << 8 * (depth - 1)) - 1)) << 8 | node & 255
+            shorter = (depth - 1) << 56 | (node >> 8 & ((1 << 8 * (depth - 1)) - 1)) << 8 | node & 255
             parent.append(np.searchsorted(levels[depth - 1][0], shorter))
         for depth in range(DEPTH, -1, -1):
             _, zero, one = levels[depth]
