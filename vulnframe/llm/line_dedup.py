@@ -27,6 +27,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Up to this many lines, their 64-bit hashes are sent to all tasks.
 _SENT_LINES = 500_000
+#: A token's rarity is the number of tokens in its class, one of so many by hash. Frequent
+#: tokens stand out, and the counts fit into every task however many tokens there are.
+_CLASSES = 1 << 16
 
 
 def _tokens(words: Column) -> Column:
@@ -39,8 +42,7 @@ def _tokens(words: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc, id, at, words, line) for all lines long enough; ``line`` is a hash of the words."""
     lines = docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("at", "value"))
-    return (lines.select("doc", "id", "at", F.split(F.trim(F.regexp_replace(
-        F.lower("value"), r"\s+", " ")), " ").alias("words"))
+    return (lines.select("doc", "id", "at", F.split(F.trim(F.lower("value")), r"\s+").alias("words"))
             .where(F.size("words") >= SHINGLE_WORDS).withColumn("line", F.xxhash64("words")))
 
 
@@ -62,6 +64,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("b").alias("line")).distinct())
 
 
+def _class_sizes(sets: DataFrame) -> Column:
+    """Constant array: how many tokens of all sets fall into each class."""
+    rows = (sets.select(F.explode("tokens").alias("token"))
+            .groupBy(F.pmod("token", F.lit(_CLASSES)).alias("c")).count().collect())
+    sizes = [0] * _CLASSES
+    for r in rows:
+        sizes[r["c"]] = r["count"]
+    return F.split(F.lit(",".join(map(str, sizes))), ",").cast("array<long>")
+
+
 def _later_matches(docs: DataFrame) -> DataFrame:
     """Hashes of the lines that match a different, earlier line."""
     screened = _screened(docs)
@@ -71,14 +83,12 @@ def _later_matches(docs: DataFrame) -> DataFrame:
         _lines(docs).join(screened, "line").groupBy("line")
         .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.first("words").alias("words"))
         .select("line", "place", _tokens(F.col("words")).alias("tokens")))
-    each = sets.select("line", F.explode("tokens").alias("token"))
-    rarity = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    ordered = (each.join(rarity, "token").groupBy("line")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("by_rarity")))
+    rarity = _class_sizes(sets)
+    by_rarity = F.sort_array(F.transform("tokens", lambda t: F.struct(
+        F.get(rarity, F.pmod(t, F.lit(_CLASSES)).cast("int")).alias("n"), t.alias("token"))))
     first = cut_lineage(
-        ordered.join(sets.select("line", "place"), "line")
-        .select("line", "place", F.size("by_rarity").alias("size"), F.posexplode(F.slice(
-            "by_rarity", 1, prefix_length(F.size("by_rarity"), SIMILARITY))).alias("k", "t"))
+        sets.select("line", "place", F.size("tokens").alias("size"), F.posexplode(F.slice(
+            by_rarity, 1, prefix_length(F.size("tokens"), SIMILARITY))).alias("k", "t"))
         .where("t.n > 1").select("line", "place", "size", "k", F.col("t.token").alias("token")))
 
     def possible(a: str, b: str) -> Column:
