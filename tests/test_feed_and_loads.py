@@ -1,6 +1,7 @@
 """Feed pages, flattening, validation and keyed loads on a hand-built feed."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 import feedcase
 from vulnframe.operators.normalize import feed_children, feed_records, record_occurrences
 from vulnframe.operators.validate import feed_violations, quarantine_records, with_violations
-from vulnframe.plans import ingest, loads
+from conftest import sf
+from vulnframe.plans import ingest, loads, profiles
 from vulnframe.sources import feed as pages
-from vulnframe.sources.tables import TableStore, empty_tables
+from vulnframe.sources.tables import TableStore, empty_tables, read_table
 
 
 @pytest.fixture()
@@ -110,7 +112,7 @@ def test_store_commits_versions(spark, feed, scratch):
     store = TableStore(spark, f"{scratch}/store")
     assert store.current() is None
     loads.load_feed(spark, feed, empty_tables(spark), store.root, dt.datetime(2024, 7, 1))
-    assert store.latest_version() is not None
+    assert store.current_root() is not None
     assert store.current()["cves"].count() == 2
 
 
@@ -136,3 +138,41 @@ def test_load_summary_balances(spark):
     for r in loads.load_summary(load, feed).collect():
         assert r.n_after == r.n_before + r.n_inserted
     load.checked.unpersist()
+
+
+def page(start: int, **more) -> str:
+    return json.dumps({"startIndex": start, "resultsPerPage": 1, "totalResults": 1,
+                       "vulnerabilities": [], **more})
+
+
+def test_page_validity(spark):
+    # Bodies made up for the test; some are deliberately broken.
+    good = {"plain": page(0), "newline": page(1) + "\n", "tabs": "\t\r\n" + page(2) + " \t",
+            "text size": page(3, resultsPerPage="2")}
+    bad = {"two": page(4) + page(5), "list": page(4) + "," + page(5), "junk": page(6) + " junk }",
+           "quotes": page(7).replace('"', "'"), "cut": page(8)[:-3], "html": "<html></html>",
+           "empty": "", "null": None, "text start": page(0).replace('"startIndex": 0', '"startIndex": "0"')}
+    rows = [(k, 1, dt.datetime(2024, 6, 1), b) for k, b in (good | bad).items()]
+    feed = spark.createDataFrame(rows, "path string, crawl_id long, landed_at timestamp, body string")
+    got = {r.path: r.results_per_page for r in pages.scan_feed_pages(feed).collect()}
+    assert got == {"plain": 1, "newline": 1, "tabs": 1, "text size": None}
+    assert {r.path for r in pages.bad_pages(feed).collect()} == set(bad)
+
+
+def test_second_load_builds_on_the_first(spark, scratch):
+    root, store = sf("sf0.001"), f"{scratch}/store"
+    first = loads.run_load(spark, root, "cves", store)
+    held = sorted(first.drop("_modified_at").collect())
+    again = loads.run_load(spark, root, "cves", store, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+    assert sorted(again.drop("_modified_at").collect()) == held
+    assert sorted(first.drop("_modified_at").collect()) == held  # the old version is as it was
+    current = TableStore(spark, store).current_root()
+    assert sorted(read_table(spark, current, "cves").collect()) == sorted(again.collect())
+
+
+def test_documents_are_as_stored(spark, scratch):
+    root = sf("sf0.001")
+    docs = profiles.run_assemble_cve_documents(spark, root, f"{scratch}/docs")
+    fields = ["id", "published_at", "last_modified_at", "source_identifier", "vuln_status"]
+    assert sorted(docs.select(*fields).collect()) == sorted(
+        read_table(spark, root, "cves").select(*fields).collect())

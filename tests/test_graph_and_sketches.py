@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from conftest import sf
 from vulnframe.functions.cpe import has_product, report_product, report_vendor
-from vulnframe.operators import sketches
+from vulnframe.operators import graph, sketches
 from vulnframe.operators.graph import bipartite_components
 from vulnframe.plans import graphs, profiles
+from vulnframe.session import cut_lineage
 from vulnframe.sources.tables import read_table
 
 
@@ -102,3 +103,26 @@ def test_duplicate_descriptions_equal_exact_grouping(spark):
         groups.setdefault(r.value.strip(), set()).add(r.cve_id)
     want = {t: (len(ids), min(ids)) for t, ids in groups.items() if len(ids) >= 2}
     assert got == want
+
+
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    links = spark.range(999).selectExpr("id AS a", "id + 1 AS b")
+    got = graph.link_components(links).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+    assert len(rounds) < 20
+
+
+def test_chain_of_near_copies_comes_back_whole(spark):
+    # Each text, made up for the test, differs from the next by two words of sixty.
+    words = [f"w{i}" for i in range(60)]
+    rows = []
+    for k in range(12):
+        rows.append((f"CVE-{k:02d}", "en", " ".join(words)))
+        words[5 * k:5 * k + 1] = [f"new{k}"]
+    rows += [("CVE-98", "en", "!!!"), ("CVE-99", "en", "???")]
+    desc = spark.createDataFrame(rows, "cve_id string, lang string, value string")
+    got = graphs.near_duplicate_descriptions(desc).collect()
+    assert {r.cve_id for r in got} == {f"CVE-{k:02d}" for k in range(12)}
+    assert {r.group_id for r in got} == {"CVE-00"}

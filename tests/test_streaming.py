@@ -68,15 +68,13 @@ def test_request_streams_equal_batch(spark, scratch):
     root = sf("sf0.01")
     req = read_table(spark, root, "api_requests")
     landing = f"{scratch}/req"
-    # The log lands in time order, one file per month; rows inside a file keep
-    # the log's own disorder (up to three hours).
-    for month in sorted(r[0] for r in req.select(F.date_format("requested_at", "yyyy-MM"))
-                        .distinct().collect()):
-        (req.where(F.date_format("requested_at", "yyyy-MM") == month).coalesce(1)
-         .write.mode("append").parquet(landing))
+    land(req, landing, 4, ["request_id"])  # every file spans the whole log
     out = request_stream.deliver_requests(spark, landing, f"{scratch}/sink", f"{scratch}/c1")
     assert out.count() == req.select("request_id").distinct().count()
     assert out.select("request_id").distinct().count() == out.count()
+    land(req, landing, 1, ["request_id"])  # all of it again, after a stop
+    out = request_stream.deliver_requests(spark, landing, f"{scratch}/sink", f"{scratch}/c1")
+    assert out.count() == req.select("request_id").distinct().count()
     counts = request_stream.hourly_request_counts(spark, landing, f"{scratch}/counts",
                                                   f"{scratch}/c2")
     want = (req.groupBy(F.window("requested_at", "1 hour").start.alias("window_start"),

@@ -27,11 +27,6 @@ def feed_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_LOCAL), F.concat(full, F.lit("Z")).try_cast("timestamp"))
 
 
-def user_time(text: Column) -> Column:
-    """Parse a report window bound: an ISO date (midnight UTC) or date-time."""
-    return feed_time(F.trim(text))
-
-
 def exact_decimal(text: Column) -> Column:
     """JSON number text to ``decimal(3,1)``, or null when it has more than one
     decimal place or does not fit (7.55 and 100.0 are null, 7.50 is 7.5)."""
@@ -43,8 +38,3 @@ def exact_decimal(text: Column) -> Column:
 def unusable(text: Column, parsed: Column) -> Column:
     """True when a value was sent but could not be converted."""
     return text.isNotNull() & parsed.isNull()
-
-
-def int_text(text: Column, type_name: str = "bigint") -> Column:
-    """Integer JSON text to an integer type; anything else (4.0, "x") is null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(type_name))

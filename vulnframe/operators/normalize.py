@@ -20,12 +20,15 @@ ARRIVAL = ["landed_at", "crawl_id", "start_index", "record_pos"]
 
 
 def record_occurrences(feed_files: DataFrame) -> DataFrame:
-    """One row per record of every valid landing, with its raw JSON and parsed ``cve``."""
+    """One row per record of every valid landing, with its raw JSON and parsed ``cve``.
+
+    The explode of one element keeps later filters from parsing the record again.
+    """
     pages = parse_pages(landings(feed_files)).where("valid")
     return (pages
             .select("path", "crawl_id", "landed_at", "start_index",
                     F.posexplode("records").alias("record_pos", "raw"))
-            .withColumn("cve", F.from_json("raw", RECORD).getField("cve")))
+            .select("*", F.explode(F.array(F.from_json("raw", RECORD).getField("cve"))).alias("cve")))
 
 
 # ----------------------------------------------------------------- field maps

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cpe import has_product, report_product, report_vendor
 from ..functions.text import strip_unicode
-from ..operators.graph import bipartite_components
+from ..operators.graph import bipartite_components, link_components
 from ..session import cut_lineage, job
 from ..sources.tables import read_table
 
@@ -54,6 +54,11 @@ def _seeded_hash(seed: int):
     return lambda s: F.xxhash64(s, F.lit(seed))
 
 
+def _agreement(n: int):
+    """Share of equal MinHash values in ``sig`` and ``a_sig``."""
+    return F.size(F.filter(F.arrays_zip("sig", "a_sig"), lambda z: z["sig"] == z["a_sig"])) / F.lit(n)
+
+
 def word_shingles(text):
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     n = F.size(words)
@@ -65,18 +70,19 @@ def word_shingles(text):
 def near_duplicate_descriptions(desc: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Groups of CVEs whose English descriptions are near copies.
 
-    Texts are cut into word 3-gram shingles and summarised by MinHash; texts
-    sharing any LSH band fall into one group (connected components through the
-    band buckets). Each member reports its estimated Jaccard similarity to the
-    group's first CVE and whether its text is an exact copy of it; members below
-    ``min_similarity`` are left out. Only groups with at least two members and
+    Texts are cut into word 3-gram shingles and summarised by MinHash. In every LSH
+    bucket each text is compared with the bucket's first one; pairs with an estimated
+    Jaccard similarity of at least ``min_similarity`` are links, and groups are the
+    connected components. Each member reports its similarity to the group's first CVE,
+    which can be lower, and whether its text is an exact copy of it. Texts without
+    letters or digits have no shingles and are left out. Only groups with at least two members and
     at least one inexact copy are kept, so plain duplicates stay with
     ``duplicate_descriptions``.
     """
     n = N_BANDS * ROWS_PER_BAND
     en = (desc.where(F.col("lang") == "en")
           .select("cve_id", strip_unicode(F.col("value")).alias("text"))
-          .where(F.length("text") > 0)
+          .where(F.col("text").rlike(r"[\p{L}\p{N}]"))
           .dropDuplicates(["cve_id"]))
     # Shingle hashes and signatures are written once to the shared folder: both
     # are costly higher-order expressions and each is read several times below.
@@ -88,26 +94,23 @@ def near_duplicate_descriptions(desc: DataFrame, min_similarity: float = 0.5) ->
         F.sequence(F.lit(0), F.lit(N_BANDS - 1)),
         lambda b: F.xxhash64(F.slice(F.col("sig"), b * ROWS_PER_BAND + 1, ROWS_PER_BAND))))
         .alias("band", "bucket"))
-    comps = bipartite_components(
-        bands.select(F.col("cve_id").alias("node"),
-                     F.concat_ws("/", F.col("band").cast("string"),
-                                 F.col("bucket").cast("string")).alias("hub")), "node", "hub")
-    grouped = comps.where("size >= 2").select(F.col("node").alias("cve_id"),
-                                              F.col("component").alias("group_id"), "size")
+    keys = ["band", "bucket"]
+    first = bands.groupBy(*keys).agg(F.min("cve_id").alias("first_id"))
+    met = (bands.join(first, keys).where("cve_id > first_id").select("cve_id", "first_id").distinct()
+           .join(sig.select("cve_id", "sig"), "cve_id")
+           .join(sig.select(F.col("cve_id").alias("first_id"), F.col("sig").alias("a_sig")), "first_id"))
+    comps = link_components(met.where(_agreement(n) >= min_similarity), "cve_id", "first_id")
+    grouped = comps.select(F.col("node").alias("cve_id"), F.col("component").alias("group_id"))
     anchor = sig.select(F.col("cve_id").alias("group_id"), F.col("sig").alias("a_sig"),
                         F.col("text").alias("a_text"))
     members = (grouped.join(sig, "cve_id").join(anchor, "group_id")
-               .select("group_id", "cve_id", "size",
-                       (F.size(F.filter(F.arrays_zip("sig", "a_sig"),
-                                        lambda z: z["sig"] == z["a_sig"])) / F.lit(n))
-                       .alias("similarity"),
+               .select("group_id", "cve_id", _agreement(n).alias("similarity"),
                        (F.col("text") == F.col("a_text")).alias("exact_copy")))
-    kept = members.where(F.col("similarity") >= min_similarity)
-    inexact = (kept.groupBy("group_id")
+    inexact = (members.groupBy("group_id")
                .agg(F.count(F.lit(1)).alias("n_members"),
                     F.max((~F.col("exact_copy")).cast("int")).alias("_inexact"))
                .where((F.col("n_members") >= 2) & (F.col("_inexact") == 1)))
-    return (kept.join(inexact.select("group_id", "n_members"), "group_id")
+    return (members.join(inexact.select("group_id", "n_members"), "group_id")
             .select("group_id", "cve_id", "n_members", "similarity", "exact_copy"))
 
 

@@ -12,6 +12,7 @@ occurrences are persisted once per load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from ..operators.validate import accepted, feed_violations, quarantine_records,
 from ..schemas import KEYS, TABLES
 from ..session import job, run_dir
 from ..sources.feed import bad_landings, bad_pages
-from ..sources.tables import TableStore, empty_tables, read_stored, read_table, version_id
+from ..sources.tables import JSON_TIMES, TableStore, read_stored, read_table, version_id
 from .ranking import rated_severity
 
 VALUE_COLUMNS = {
@@ -101,11 +102,11 @@ def write_feed_load(spark: SparkSession, load: FeedLoad, feed_files: DataFrame,
     """Quarantine bad pages and rejected records, then commit the five tables."""
     version = version or version_id(load.batch_ts)
     store = TableStore(spark, store_root)
-    bad_landings(feed_files).write.mode("overwrite").json(
-        f"{store.root}/quarantine/v={version}/bad_pages")
+    aside = f"{store.root}/quarantine/v={version}-{uuid.uuid4().hex[:12]}"
+    bad_landings(feed_files).write.options(**JSON_TIMES).json(f"{aside}/bad_pages")
     (load.checked.where(F.size("violations") > 0)
      .select("path", "landed_at", "record_pos", F.col("cve.id").alias("cve_id"), "violations", "raw")
-     .write.mode("overwrite").json(f"{store.root}/quarantine/v={version}/records"))
+     .write.options(**JSON_TIMES).json(f"{aside}/records"))
     return store.write_version(version, load.tables)
 
 
@@ -265,10 +266,15 @@ def _store(spark: SparkSession, name: str) -> str:
 @job
 def run_load(spark: SparkSession, root: str, table: str = "cves", store_root: str | None = None,
              batch_ts: dt.datetime | None = None) -> DataFrame:
-    """Upsert the landed feed under ``root`` into its snapshot; return one new table."""
+    """Upsert the landed feed under ``root``; return one new table.
+
+    The load goes on top of the newest version in ``store_root``, or on the snapshot under
+    ``root`` where the store has none yet.
+    """
     feed = read_table(spark, root, "feed_files")
-    written = load_feed(spark, feed, read_stored(spark, root),
-                        store_root or _store(spark, "loads"), batch_ts)
+    store_root = store_root or _store(spark, "loads")
+    snapshot = TableStore(spark, store_root).current() or read_stored(spark, root)
+    written = load_feed(spark, feed, snapshot, store_root, batch_ts)
     return written[table]
 
 
@@ -387,7 +393,3 @@ def run_cascade_delete_rejected(spark: SparkSession, root: str, ids: DataFrame |
     counts = _union(parts).groupBy("tbl").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
     return _all_tables(spark, counts, ["b", "a"]).select(
         "tbl", (F.col("b") - F.col("a")).alias("n_deleted"), F.col("a").alias("n_remaining"))
-
-
-def empty_snapshot(spark: SparkSession) -> dict[str, DataFrame]:
-    return empty_tables(spark)

@@ -17,7 +17,7 @@ from ..functions.text import strip_unicode, url_host
 from ..operators.validate import stored_violations
 from ..schemas import CHILD_TABLES, SEVERITY, VULN_STATUS
 from ..session import job, run_dir
-from ..sources.tables import read_stored, read_table
+from ..sources.tables import JSON_TIMES, read_stored, read_table
 from .ranking import domain_position, newest_version, rated_severity
 
 
@@ -506,8 +506,8 @@ def run_assemble_cve_documents(spark: SparkSession, root: str,
     """Nested document per CVE; also written as JSON lines to ``out_dir``."""
     docs = assemble_cve_documents(read_stored(spark, root))
     target = out_dir or run_dir(spark, "cve_documents")
-    docs.write.mode("overwrite").json(target)
-    return spark.read.schema(docs.schema).json(target)
+    docs.write.options(**JSON_TIMES).json(target)
+    return spark.read.schema(docs.schema).options(**JSON_TIMES).json(target)
 
 
 @job

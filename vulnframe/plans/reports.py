@@ -37,7 +37,8 @@ LATEST_METRIC_COLUMNS = [
     "availability_impact", "exploitability_score", "impact_score",
 ]
 
-_BOUND = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?$")
+_BOUND = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
+                    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?)?")
 
 
 def parse_bound(text: str) -> dt.datetime:
@@ -46,7 +47,7 @@ def parse_bound(text: str) -> dt.datetime:
     Raises ValueError for anything else, so a bad bound is an error rather than
     an empty report.
     """
-    m = _BOUND.match(text or "")
+    m = _BOUND.fullmatch(text or "")
     if not m:
         raise ValueError(f"not an ISO date or date-time: {text!r}")
     y, mo, d, h, mi, s, frac = m.groups()
@@ -60,7 +61,7 @@ def ts_lit(value: str | dt.datetime) -> Column:
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
-        value = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        value = value.astimezone(dt.timezone.utc).isoformat()
     return F.lit(value).cast("timestamp")
 
 

@@ -145,18 +145,16 @@ FEED_FILES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-CORRUPT = "_corrupt_record"
 
 # Page envelope. Records stay raw JSON text so that one malformed record cannot
 # invalidate its page and so rejected records can be quarantined verbatim.
 # resultsPerPage and totalResults are read as text and checked afterwards, so a
 # non-integer header value nulls that field instead of failing the page.
 PAGE = T.StructType([
-    T.StructField("resultsPerPage", T.StringType()),
+    T.StructField("resultsPerPage", T.IntegerType()),
     T.StructField("startIndex", T.LongType()),
-    T.StructField("totalResults", T.StringType()),
+    T.StructField("totalResults", T.LongType()),
     T.StructField("vulnerabilities", T.ArrayType(T.StringType())),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 # Numbers inside a metric entry are read as their JSON text and converted with

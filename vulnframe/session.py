@@ -8,7 +8,6 @@ tables place them under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import functools
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,7 +60,3 @@ def cut_lineage(df):
     """Cut a long lineage (iterative jobs) with a reliable checkpoint."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.parsing import int_text
-from ..schemas import CORRUPT, PAGE
+from ..schemas import PAGE
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def landings(feed_files: DataFrame) -> DataFrame:
@@ -23,21 +23,24 @@ def landings(feed_files: DataFrame) -> DataFrame:
 
 
 def parse_pages(landed: DataFrame) -> DataFrame:
-    """Add the parsed page header, the raw record texts and a validity flag."""
-    page = F.from_json("body", PAGE, PARSE_OPTIONS)
-    trimmed = F.trim(F.col("body"))
-    return (landed
-            .withColumn("_page", page)
-            .select(
-                "path", "crawl_id", "landed_at", "body",
-                (F.col(f"_page.{CORRUPT}").isNull()
-                 & F.col("_page.startIndex").isNotNull()
-                 & F.col("_page.vulnerabilities").isNotNull()
-                 & trimmed.startswith("{") & trimmed.endswith("}")).alias("valid"),
-                F.col("_page.startIndex").alias("start_index"),
-                int_text(F.col("_page.resultsPerPage"), "int").alias("results_per_page"),
-                int_text(F.col("_page.totalResults"), "bigint").alias("total_results"),
-                F.col("_page.vulnerabilities").alias("records")))
+    """Add the parsed page header, the raw record texts and a validity flag.
+
+    The body is parsed as the only element of a JSON array, so white space around the
+    object is fine and anything else after it is not. The parse stands in an explode of
+    one element: filters on its result can't be pushed below it, which would parse each
+    body once for every field they name.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAGE), PARSE_OPTIONS)
+    page = F.get("_pages", F.lit(0))
+    return (landed.select("path", "crawl_id", "landed_at", "body",
+                          F.explode(F.array(parsed)).alias("_pages"))
+            .select("path", "crawl_id", "landed_at", "body",
+                    F.coalesce((F.size("_pages") == 1) & page["startIndex"].isNotNull()
+                               & page["vulnerabilities"].isNotNull(), F.lit(False)).alias("valid"),
+                    page["startIndex"].alias("start_index"),
+                    page["resultsPerPage"].alias("results_per_page"),
+                    page["totalResults"].alias("total_results"),
+                    page["vulnerabilities"].alias("records")))
 
 
 def scan_feed_pages(feed_files: DataFrame) -> DataFrame:

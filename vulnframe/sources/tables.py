@@ -1,17 +1,19 @@
 """Stored tables: typed reads, empty creation and versioned, all-or-nothing writes.
 
-Parquet has no transactions, so a load never overwrites the tables it reads.
-Each load writes all five tables into a new version folder and only then
-records a commit marker. Readers resolve the newest committed version, so they
-see the old or the new set of tables, never a mix, and a reader of the old
-version is never disturbed while the new one is written. Re-running a load with
-the same version id rewrites that version folder before committing it, so a
-failed or repeated run leaves exactly what one successful run leaves.
+Parquet has no transactions, so a load never touches files that exist. Each attempt
+to write a version goes to a fresh folder; only then a commit marker names that folder
+and gives it the next number. Readers take the folder of the highest number, so they see
+the old or the new set of tables, never a mix, and what they read is never changed. An
+attempt that fails leaves an unnamed folder behind. One writer commits at a time.
+
+A version's folder holds ``<table>.parquet`` for each table, as any root folder does, so
+every job runs on ``TableStore.current_root()`` too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +48,14 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 _COMMIT = T.StructType([
-    T.StructField("version", T.StringType()),
+    T.StructField("number", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
+#: Keeps the microseconds of timestamps in JSON files.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _sort_for_layout(name: str, df: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def _sort_for_layout(name: str, df: DataFrame) -> DataFrame:
 
 
 class TableStore:
-    """A folder of committed table versions: ``v=<id>/<table>`` plus ``_commits``."""
+    """A folder of committed table versions: ``v=<attempt>/<table>.parquet`` plus ``_commits``."""
 
     def __init__(self, spark: SparkSession, root: str,
                  schemas: dict[str, T.StructType] | None = None):
@@ -72,43 +78,55 @@ class TableStore:
         self.root = root.rstrip("/")
         self.schemas = schemas or TABLES
 
-    def path(self, version: str, name: str) -> str:
-        return f"{self.root}/v={version}/{name}"
-
     def commits(self) -> DataFrame:
+        """One row per committed version, in no order."""
         try:
-            return self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits")
+            return self.spark.read.schema(_COMMIT).options(**JSON_TIMES).json(f"{self.root}/_commits")
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMIT)
 
-    def latest_version(self) -> str | None:
-        row = self.commits().agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+    def _last(self):
+        return self.commits().orderBy(F.desc("number"), F.desc("committed_at")).first()
+
+    def current_root(self) -> str | None:
+        """Folder of the newest committed version; None before the first commit."""
+        last = self._last()
+        return f"{self.root}/{last['folder']}" if last else None
 
-    def is_committed(self, version: str) -> bool:
-        return self.commits().where(F.col("version") == version).limit(1).count() > 0
+    def is_committed(self, label: str) -> bool:
+        return self.commits().where(F.col("label") == label).limit(1).count() > 0
 
-    def write_version(self, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_version(self, label: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write every table of one version, then commit it; return the written tables."""
+        folder = f"v={uuid.uuid4().hex}"
         for name, df in tables.items():
-            (_sort_for_layout(name, df).write.mode("overwrite")
+            (_sort_for_layout(name, df).write
              .option("parquet.bloom.filter.enabled#id", "true")
              .option("parquet.bloom.filter.enabled#cve_id", "true")
-             .parquet(self.path(version, name)))
+             .parquet(f"{self.root}/{folder}/{name}.parquet"))
+        last = self._last()
         marker = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables))], _COMMIT)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
-        return {n: self.spark.read.schema(df.schema).parquet(self.path(version, n))
-                for n, df in tables.items()}
-
-    def read_version(self, version: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-        names = names or list(self.schemas)
-        return {n: self.spark.read.schema(self.schemas[n]).parquet(self.path(version, n))
-                for n in names}
-
-    def current(self, names: list[str] | None = None) -> dict[str, DataFrame] | None:
-        version = self.latest_version()
-        return None if version is None else self.read_version(version, names)
+            [(last["number"] + 1 if last else 0, label, folder, dt.datetime.now(dt.timezone.utc),
+              sorted(tables))], _COMMIT)
+        marker.coalesce(1).write.mode("append").options(**JSON_TIMES).json(f"{self.root}/_commits")
+        return self._read(f"{self.root}/{folder}", {n: df.schema for n, df in tables.items()})
+
+    def _read(self, root: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+        return {n: self.spark.read.schema(s).parquet(f"{root}/{n}.parquet")
+                for n, s in schemas.items()}
+
+    def current(self) -> dict[str, DataFrame] | None:
+        """The tables of the newest committed version; None before the first commit."""
+        root = self.current_root()
+        return None if root is None else self._read(root, self.schemas)
+
+    def all_versions(self, name: str) -> DataFrame:
+        """The rows that all committed versions hold of one table, for stores that only add rows."""
+        folders = [r["folder"] for r in self.commits().select("folder").collect()]
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(
+            *[f"{self.root}/{f}/{name}.parquet" for f in folders])
 
 
 def version_id(ts: dt.datetime, tag: str = "") -> str:

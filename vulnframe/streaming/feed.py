@@ -24,7 +24,7 @@ from ..plans.loads import VALUE_COLUMNS
 from ..schemas import FEED_FILES, KEYS, TABLES
 from ..session import job, run_dir
 from ..sources.feed import bad_landings, missing_offsets
-from ..sources.tables import TableStore, read_stored
+from ..sources.tables import JSON_TIMES, TableStore, read_stored
 from .source import table_stream
 
 ARRIVAL_TYPE = T.StructType([
@@ -111,11 +111,11 @@ class StreamLoader:
             tables = {t: merge_by_arrival(current[t], rows[t], KEYS[t], VALUE_COLUMNS[t],
                                           batch_ts) for t in TABLES}
             q = f"{self.store.root}/quarantine/v={version}"
-            bad_landings(batch).write.mode("overwrite").json(f"{q}/bad_pages")
+            bad_landings(batch).write.mode("overwrite").options(**JSON_TIMES).json(f"{q}/bad_pages")
             (checked.where(F.size("violations") > 0)
              .select("path", "landed_at", "record_pos", F.col("cve.id").alias("cve_id"),
                      "violations", "raw")
-             .write.mode("overwrite").json(f"{q}/records"))
+             .write.mode("overwrite").options(**JSON_TIMES).json(f"{q}/records"))
             self.store.write_version(version, tables)
         finally:
             checked.unpersist()
@@ -258,7 +258,8 @@ class AlertKeeper:
         merged = first_alerts(rows if prev is None else prev["alerts"].unionByName(rows))
         fresh = merged if prev is None else merged.join(prev["alerts"].select("cve_id"),
                                                         "cve_id", "left_anti")
-        fresh.drop("_arrival").write.mode("overwrite").json(f"{self.root}/log/batch={version}")
+        fresh.drop("_arrival").write.mode("overwrite").options(**JSON_TIMES).json(
+            f"{self.root}/log/batch={version}")
         self.store.write_version(version, {"alerts": merged})
 
 

@@ -1,10 +1,9 @@
-"""Streaming over the request log: exactly-once delivery and hourly route counts.
+"""Streaming over the request log: delivery without repeats, and hourly route counts.
 
-The log ships some rows twice and some up to three hours out of time order.
-Both jobs keep their dedup state in the checkpoint's state store, bounded by a
-watermark on ``requested_at`` that trails the newest row by ``lateness``
-(four hours by default, above the log's three-hour bound), so state does not
-grow without limit and no row within the bound is dropped.
+The log ships some rows twice, and its files can come in any order. So no watermark
+decides what is kept: each micro-batch removes the requests that earlier batches
+delivered, which it looks up among the times that the batch covers, and commits the new
+ones under its own number. A batch that is repeated after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -19,27 +18,6 @@ from ..session import job, run_dir
 from ..sources.tables import TableStore
 from .source import table_stream
 
-DEFAULT_LATENESS = "4 hours"
-
-
-def deduplicated_requests(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each request once: copies share request_id and requested_at, so both key the state."""
-    return (stream.withWatermark("requested_at", lateness)
-            .dropDuplicates(["request_id", "requested_at"]))
-
-
-def deliver_requests(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> DataFrame:
-    """Write every distinct request once to a Parquet sink (exactly-once file sink)."""
-    q = (deduplicated_requests(table_stream(spark, source, API_REQUESTS, files_per_batch),
-                               lateness)
-         .writeStream.format("parquet").outputMode("append")
-         .option("path", sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(API_REQUESTS).parquet(sink)
-
-
 COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("route_family", T.StringType()),
@@ -47,45 +25,53 @@ COUNTS = T.StructType([
 ])
 
 
-class CountMerger:
-    """Merges the updated window counts of each micro-batch into a versioned table."""
+class Delivery:
+    """Adds each micro-batch's new requests, and their hourly counts, to a store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = TableStore(spark, root, {"counts": COUNTS})
+        self.store = TableStore(spark, root, {"requests": API_REQUESTS, "counts": COUNTS})
 
-    def __call__(self, updates: DataFrame, epoch_id: int) -> None:
-        version = f"{epoch_id:012d}"
-        if self.store.is_committed(version):
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        label = f"batch-{epoch_id}"
+        if self.store.is_committed(label):
             return
-        rows = updates.select(F.col("window.start").alias("window_start"), "route_family",
-                              F.col("n").alias("n_requests"))
-        prev = self.store.current()
-        if prev is not None:
-            keys = ["window_start", "route_family"]
-            rows = prev["counts"].join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        self.store.write_version(version, {"counts": rows})
+        since, until = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
+        if since is None:
+            return
+        known = (self.store.all_versions("requests")
+                 .where(F.col("requested_at").between(F.lit(since), F.lit(until))).select("request_id"))
+        new = batch.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti").persist()
+        try:
+            counts = (new.groupBy(F.date_trunc("hour", "requested_at").alias("window_start"),
+                                  route_family(F.col("route")).alias("route_family"))
+                      .agg(F.count(F.lit(1)).alias("n_requests")))
+            self.store.write_version(label, {"requests": new.select(*API_REQUESTS.names),
+                                             "counts": counts})
+        finally:
+            new.unpersist()
+
+
+def _deliver(spark: SparkSession, source: str, root: str, checkpoint: str,
+             files_per_batch: int) -> TableStore:
+    delivery = Delivery(spark, root)
+    q = (table_stream(spark, source, API_REQUESTS, files_per_batch)
+         .writeStream.foreachBatch(delivery).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return delivery.store
+
+
+def deliver_requests(spark: SparkSession, source: str, root: str, checkpoint: str,
+                     files_per_batch: int = 1) -> DataFrame:
+    """Every distinct request of the log once, whatever order its files come in."""
+    return _deliver(spark, source, root, checkpoint, files_per_batch).all_versions("requests")
 
 
 def hourly_request_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          lateness: str = DEFAULT_LATENESS,
                           files_per_batch: int = 1) -> DataFrame:
-    """Distinct requests per UTC hour and route family, from the log as a stream.
-
-    A stateful windowed count in update mode: each micro-batch emits the new
-    totals of the windows it touched, which replace the stored rows.
-    """
-    counts = (deduplicated_requests(table_stream(spark, source, API_REQUESTS, files_per_batch),
-                                    lateness)
-              .groupBy(F.window("requested_at", "1 hour"),
-                       route_family(F.col("route")).alias("route_family"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    merger = CountMerger(spark, root)
-    q = (counts.writeStream.outputMode("update").foreachBatch(merger)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    cur = merger.store.current()
-    return cur["counts"] if cur else spark.createDataFrame([], COUNTS)
+    """Distinct requests per UTC hour and route family, from the log as a stream."""
+    counts = _deliver(spark, source, root, checkpoint, files_per_batch).all_versions("counts")
+    return counts.groupBy("window_start", "route_family").agg(F.sum("n_requests").alias("n_requests"))
 
 
 @job
