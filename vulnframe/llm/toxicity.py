@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import job
+from ..session import cut_lineage, job
 from .common import read_table
 
 WORDS = regex.compile(r"\p{L}+")
@@ -112,10 +112,10 @@ def _choose_features(rows: DataFrame, categories: list[str], keep: int) -> list[
 
     total = rows.agg(F.count(F.lit(1)), *[F.sum((F.col(c) == 1).cast("long")) for c in categories]
                      ).first()
-    counted = (rows.mapInPandas(count, f"feature string, n long, {fields}").groupBy("feature")
-               .agg(F.sum("n").alias("n"), *[F.sum(f"c{k}").alias(f"c{k}")
-                                             for k in range(len(categories))])
-               .where("n >= 5"))
+    counted = cut_lineage(
+        rows.mapInPandas(count, f"feature string, n long, {fields}").groupBy("feature")
+        .agg(F.sum("n").alias("n"), *[F.sum(f"c{k}").alias(f"c{k}") for k in range(len(categories))])
+        .where("n >= 5"))
     chosen: list[str] = []
     for k in range(len(categories)):
         share = (total[k + 1] or 0) / max(1, total[0])
