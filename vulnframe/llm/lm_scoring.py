@@ -84,10 +84,13 @@ class ContextTree:
         """Build the tree from grams and their counts."""
         levels = []
         for depth in range(DEPTH + 1):
-            node = np.concatenate([cls._key(depth, keys, bit) for bit in range(8)])
-            one = np.concatenate([(keys >> (7 - bit)) & 1 for bit in range(8)])
-            n = np.tile(counts.astype(float), 8)
-            levels.append(_summed(node, n * (1 - one), n * one))
+            parts = []  # bit by bit, which takes an eighth of the memory
+            for bit in range(8):
+                one = counts * ((keys >> (7 - bit)) & 1)
+                parts.append(_summed(cls._key(depth, keys, bit), counts - one, one))
+            node, zero, one = map(np.concatenate, zip(*parts))
+            order = np.argsort(node)
+            levels.append((node[order], zero[order].astype(float), one[order].astype(float)))
         below = [np.zeros(len(level[0])) for level in levels]  # log of the children's product
         parent, own = [np.zeros(0, int)], [np.zeros(0)] * (DEPTH + 1)
         for depth in range(1, DEPTH + 1):
