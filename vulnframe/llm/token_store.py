@@ -123,7 +123,7 @@ def write_store(ids: DataFrame, path: str, key_col: str = "doc_id", ids_col: str
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """(key, start, n_ids, ids) of every stored document; start counts the ids before it."""
+    """(shard, key, local, n_ids, ids) of every stored document; local is its place in the shard."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,11 +133,18 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame([(row.shard, k, *f) for k, f in zip(keys.tolist(), found)],
                                    columns=["shard", "key", "local", "n_ids", "ids"])
 
-    store = spark.read.schema(SCHEMA).parquet(path)
-    before = running_total(store.select("shard", "n_ids"), "shard", "n_ids", "before")
-    rows = store.mapInPandas(read, "shard long, key long, local long, n_ids long, ids binary")
-    return rows.join(before.select("shard", "before"), "shard").select(
-        "key", (F.col("before") + F.col("local")).alias("start"), "n_ids", "ids")
+    return spark.read.schema(SCHEMA).parquet(path).mapInPandas(
+        read, "shard long, key long, local long, n_ids long, ids binary")
+
+
+def with_starts(documents: DataFrame, path: str) -> DataFrame:
+    """Add ``start``, the ids of all documents before, to rows of ``read_store``.
+
+    Select only the columns that are needed first, as the rows are joined.
+    """
+    shards = documents.sparkSession.read.schema(SCHEMA).parquet(path).select("shard", "n_ids")
+    before = running_total(shards, "shard", "n_ids", "before").select("shard", "before")
+    return documents.join(before, "shard").withColumn("start", F.col("before") + F.col("local"))
 
 
 def fetch(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
@@ -188,6 +195,7 @@ def run_token_store(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "token_store")
     docs = read_table(spark, root, "documents")
     write_store(docs.select("doc_id", token_bytes(F.col("text"), vocabulary(), 1).alias("ids")), path)
-    return read_store(spark, path).select(F.col("key").alias("doc_id"), "start",
-                                          F.col("n_ids").alias("n_tokens"),
-                                          F.crc32("ids").alias("ids_crc32"))
+    found = read_store(spark, path).select("shard", F.col("key").alias("doc_id"), "local",
+                                           F.col("n_ids").alias("n_tokens"),
+                                           F.crc32("ids").alias("ids_crc32"))
+    return with_starts(found, path).select("doc_id", "start", "n_tokens", "ids_crc32")
