@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table under ``root``. Python workers get small batches, as texts can be very long."""
+    """One table under ``root``. Python workers get small batches, as texts can be very long.
+
+    Workers on this machine find the package where the driver has it, also if it isn't installed.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
     return spark.read.parquet(f"{root}/{name}.parquet")
