@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import run_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table under ``root``. Python workers get small batches, as texts can be very long.
@@ -19,6 +21,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read again.
+
+    This cuts their lineage; unlike with a checkpoint, Spark then knows their size and
+    reads only the columns that are asked for.
+    """
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def remainder(key: Column, modulus: int) -> Column:
     """crc32 of a key's decimal text modulo ``modulus``: a fixed split into folds (null key: 0)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % modulus, F.lit(0))

@@ -16,43 +16,50 @@ All work is done by SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, job
+from ..session import job
 from .columns import bind, jaccard, prefix_length
-from .common import read_table
+from .common import read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Up to this many lines, their 64-bit hashes are sent to all tasks.
-_SENT_LINES = 500_000
 #: A token's rarity is the number of tokens in its class, one of so many by hash. Frequent
 #: tokens stand out, and the counts fit into every task however many tokens there are.
 _CLASSES = 1 << 16
 
 
+def _words(line: Column) -> Column:
+    """Lower-case words between white space."""
+    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+
+
 def _tokens(words: Column) -> Column:
-    """Sorted distinct hashes of a line's runs of five words."""
-    return F.sort_array(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1)),
-        lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))))
+    """Sorted distinct hashes of a line's runs of five words; a shorter line has none."""
+    runs = F.transform(words, lambda _, i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
+    return F.sort_array(F.array_distinct(
+        F.slice(runs, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))))
+
+
+def _first_tokens(line: Column) -> Column:
+    """As many of a line's tokens, in the order of their hashes, as two matching lines can't both lack."""
+    return bind(_words(line), lambda words: bind(_tokens(words), lambda t: F.slice(
+        t, F.lit(1), prefix_length(F.size(t), SIMILARITY))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, id, at, words, line) for all lines long enough; ``line`` is a hash of the words."""
-    lines = docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("at", "value"))
-    return (lines.select("doc", "id", "at", F.split(F.trim(F.lower("value")), r"\s+").alias("words"))
-            .where(F.size("words") >= SHINGLE_WORDS).withColumn("line", F.xxhash64("words")))
+    """(doc, id, at, value, line) for all lines; ``line`` is a hash of the value in lower case."""
+    return (docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("at", "value"))
+            .withColumn("line", F.xxhash64(F.lower("value"))))
 
 
-def _screened(docs: DataFrame) -> DataFrame:
+def _screened(lines: DataFrame) -> DataFrame:
     """Hashes of the lines that share a first token with a different line."""
-    first = _lines(docs).select("line", F.explode(bind(_tokens(F.col("words")), lambda t: F.slice(
-        t, 1, prefix_length(F.size(t), SIMILARITY)))).alias("token")).repartition("token")
-    shared = (first.groupBy("token").agg(F.min("line").alias("lo"), F.max("line").alias("hi"))
-              .where("lo < hi").select("token"))
-    return cut_lineage(first.join(shared, "token", "left_semi").select("line").distinct())
+    first = lines.select("line", F.explode("first").alias("token"))
+    shared = stored(first.groupBy("token").agg(F.min("line").alias("lo"), F.max("line").alias("hi"))
+                    .where("lo < hi").select("token"), "shared_tokens")
+    return stored(first.join(shared, "token", "left_semi").select("line").distinct(), "screened_lines")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -74,37 +81,39 @@ def _class_sizes(sets: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, sizes))), ",").cast("array<long>")
 
 
-def _later_matches(docs: DataFrame) -> DataFrame:
+def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the lines that match a different, earlier line."""
-    screened = _screened(docs)
-    if screened.count() <= _SENT_LINES:
-        screened = F.broadcast(screened)
-    sets = cut_lineage(
-        _lines(docs).join(screened, "line").groupBy("line")
-        .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.first("words").alias("words"))
-        .select("line", "place", _tokens(F.col("words")).alias("tokens")))
+    sets = stored(
+        _lines(docs).join(_screened(lines), "line").groupBy("line")
+        .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.min("value").alias("value"))
+        .select("line", "place", bind(_words(F.col("value")), _tokens).alias("tokens")), "line_tokens")
     rarity = _class_sizes(sets)
     by_rarity = F.sort_array(F.transform("tokens", lambda t: F.struct(
         F.get(rarity, F.pmod(t, F.lit(_CLASSES)).cast("int")).alias("n"), t.alias("token"))))
-    first = cut_lineage(
+    first = stored(
         sets.select("line", "place", F.size("tokens").alias("size"), F.posexplode(F.slice(
             by_rarity, 1, prefix_length(F.size("tokens"), SIMILARITY))).alias("k", "t"))
-        .where("t.n > 1").select("line", "place", "size", "k", F.col("t.token").alias("token")))
+        .select("line", "place", "size", "k", F.col("t.token").alias("token")), "first_tokens")
+    shared = first.groupBy("token").count().where("count > 1").select("token")
+    order = Window.partitionBy("line").orderBy("k")
+    first = stored(first.join(shared, "token", "left_semi")
+                   .withColumn("before", F.row_number().over(order) - 1), "shared_first_tokens")
 
     def possible(a: str, b: str) -> Column:
-        x, y, i, j = (F.col(f"{s}.{c}") for c in ("size", "k") for s in (a, b))
-        shared = F.least(x - i, y - j) + F.least(i, j)  # at most, from where the token stands
+        x, y, i, j, m, n = (F.col(f"{s}.{c}") for c in ("size", "k", "before") for s in (a, b))
+        # From this token on, all can be common; before it, only tokens that other lines have too.
+        common = F.least(x - i, y - j) + F.least(m, n)
         return ((F.least(x, y) >= SIMILARITY * F.greatest(x, y) - 1e-9)
-                & (shared >= SIMILARITY / (1 + SIMILARITY) * (x + y) - 1e-9))
+                & (common >= SIMILARITY / (1 + SIMILARITY) * (x + y) - 1e-9))
 
     def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
         a, b = earlier.alias("a"), later.alias("b")
         return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.place") < F.col("b.place"))
                       & possible("a", "b")).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
 
-    earliest = (first.groupBy("token").agg(F.min(F.struct("place", "line", "size", "k")).alias("e"))
+    earliest = (first.groupBy("token").agg(F.min(F.struct("place", "line", "size", "k", "before")).alias("e"))
                 .select("token", "e.*"))
-    settled = cut_lineage(_verified(pairs(earliest, first), sets))
+    settled = stored(_verified(pairs(earliest, first), sets), "settled_lines")
     rest = first.join(settled, "line", "left_anti")
     return settled.unionAll(_verified(pairs(first, rest), sets))
 
@@ -117,12 +126,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = _lines(texts).select("line", F.struct("id", "doc", "at").alias("place"))
-    repeated = (lines.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    lines = stored(_lines(texts).select(
+        "line", F.struct("id", "doc", "at").alias("place"), _first_tokens(F.col("value")).alias("first")), "lines")
+    places = lines.where(F.size("first") > 0).select("line", "place")
+    repeated = (places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .where("first < last").select("line", "first"))
-    near = _later_matches(texts).select("line", F.lit(True).alias("near"))
+    near = _later_matches(texts, lines).select("line", F.lit(True).alias("near"))
     decided = repeated.join(near, "line", "full")
-    gone = (lines.join(decided, "line").where("near OR place > first")
+    gone = (places.join(decided, "line").where("near OR place > first")
             .groupBy(F.col("place.doc").alias("_doc")).agg(F.collect_set("place.at").alias("_gone")))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     fields = [F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col
