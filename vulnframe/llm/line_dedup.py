@@ -25,6 +25,8 @@ from .common import read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Up to this many 64-bit hashes are sent to all tasks.
+_SENT_HASHES = 1_000_000
 #: A token's rarity is the number of tokens in its class, one of so many by hash. Frequent
 #: tokens stand out, and the counts fit into every task however many tokens there are.
 _CLASSES = 1 << 16
@@ -54,12 +56,18 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("line", F.xxhash64(F.lower("value"))))
 
 
+def _sent_if_small(hashes: DataFrame) -> DataFrame:
+    """Let all tasks have a stored table of hashes, if it is small."""
+    return F.broadcast(hashes) if hashes.count() <= _SENT_HASHES else hashes
+
+
 def _screened(lines: DataFrame) -> DataFrame:
     """Hashes of the lines that share a first token with a different line."""
     first = lines.select("line", F.explode("first").alias("token"))
     shared = stored(first.groupBy("token").agg(F.min("line").alias("lo"), F.max("line").alias("hi"))
                     .where("lo < hi").select("token"), "shared_tokens")
-    return stored(first.join(shared, "token", "left_semi").select("line").distinct(), "screened_lines")
+    return stored(first.join(_sent_if_small(shared), "token", "left_semi").select("line").distinct(),
+                  "screened_lines")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def _class_sizes(sets: DataFrame) -> Column:
 def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the lines that match a different, earlier line."""
     sets = stored(
-        _lines(docs).join(_screened(lines), "line").groupBy("line")
+        _lines(docs).join(_sent_if_small(_screened(lines)), "line").groupBy("line")
         .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.min("value").alias("value"))
         .select("line", "place", bind(_words(F.col("value")), _tokens).alias("tokens")), "line_tokens")
     rarity = _class_sizes(sets)
