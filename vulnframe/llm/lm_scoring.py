@@ -64,6 +64,12 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(v) for v in value.tolist()])[at] if len(x) else x
 
 
+def _kt_log(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Log of Krichevsky-Trofimov's probability of so many zeros and ones."""
+    return (_log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1)
+            - math.log(math.pi))
+
+
 @dataclass
 class ContextTree:
     """Frozen predictions: the probability of a one for each node, and the log10 of known grams."""
@@ -81,43 +87,69 @@ class ContextTree:
 
     @classmethod
     def fit(cls, keys: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """Build the tree from grams and their counts."""
+        """Build the tree from grams and their counts, one newest byte of context at a time."""
+        zero, one, below = np.zeros(256), np.zeros(256), np.zeros(256)
+        for bit in range(8):
+            node = cls._key(0, keys, bit)
+            ones = counts * ((keys >> (7 - bit)) & 1)
+            one += np.bincount(node, ones, 256)
+            zero += np.bincount(node, counts - ones, 256)
+        newest = keys >> 8 & 255
+        parts = [(np.flatnonzero(zero + one), np.zeros(0))]
+        for byte in np.unique(newest):
+            own = newest == byte
+            node, predicted, top, mixed = cls._subtree(keys[own], counts[own])
+            below[top & 255] += mixed
+            parts.append((node, predicted))
+        estimate = _kt_log(zero, one)
+        weight = np.exp(estimate - np.logaddexp(estimate, below))
+        plain = (one + 0.5) / (zero + one + 1)
+        nodes = np.concatenate([node for node, _ in parts])
+        bits = nodes[len(parts[0][0]):] & 255
+        ones = np.concatenate([plain[parts[0][0]], weight[bits] * plain[bits] + (1 - weight[bits])
+                               * np.concatenate([p for _, p in parts])])
+        order = np.argsort(nodes)
+        tree = cls(nodes[order], ones[order], np.zeros(0, np.int64), np.zeros(0))
+        order = np.argsort(keys)
+        tree.grams, tree.logs = keys[order], tree.predict(keys[order])
+        return tree
+
+    @classmethod
+    def _subtree(cls, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Nodes with context and their predictions, then those of one byte and their log weights."""
         levels = []
-        for depth in range(DEPTH + 1):
-            parts = []  # bit by bit, which takes an eighth of the memory
+        for depth in range(1, DEPTH + 1):
+            parts = []
             for bit in range(8):
                 one = counts * ((keys >> (7 - bit)) & 1)
                 parts.append(_summed(cls._key(depth, keys, bit), counts - one, one))
             node, zero, one = map(np.concatenate, zip(*parts))
             order = np.argsort(node)
             levels.append((node[order], zero[order].astype(float), one[order].astype(float)))
-        below = [np.zeros(len(level[0])) for level in levels]  # log of the children's product
-        parent, own = [np.zeros(0, int)], [np.zeros(0)] * (DEPTH + 1)
-        for depth in range(1, DEPTH + 1):
-            node = levels[depth][0]
+        parents = [np.zeros(0, int)]
+        for depth in range(2, DEPTH + 1):
+            node = levels[depth - 1][0]
             shorter = (depth - 1) << 56 | (node >> 8 & ((1 << 8 * (depth - 1)) - 1)) << 8 | node & 255
-            parent.append(np.searchsorted(levels[depth - 1][0], shorter))
-        for depth in range(DEPTH, -1, -1):
-            _, zero, one = levels[depth]
-            estimate = (_log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1)
-                        - math.log(math.pi))
-            mixed = estimate if depth == DEPTH else np.logaddexp(estimate, below[depth]) - math.log(2)
-            own[depth] = np.exp(estimate - math.log(2) - mixed)  # weight of the node's own estimate
-            if depth:
-                np.add.at(below[depth - 1], parent[depth], mixed)
+            parents.append(np.searchsorted(levels[depth - 2][0], shorter))
+        weights, mixed = [], np.zeros(0)
+        for level in range(DEPTH - 1, -1, -1):
+            _, zero, one = levels[level]
+            estimate = _kt_log(zero, one)
+            if level == DEPTH - 1:
+                weights.append(np.ones(len(zero)))
+                mixed = estimate
+            else:
+                below = np.bincount(parents[level + 1], mixed, len(zero))  # log of the children's product
+                mixed = np.logaddexp(estimate, below) - math.log(2)
+                weights.append(np.exp(estimate - math.log(2) - mixed))  # of the node's own estimate
         ones, passed, left = [], np.zeros(len(levels[0][0])), np.ones(len(levels[0][0]))
-        for depth, (_, zero, one) in enumerate(levels):
-            if depth:
-                before = levels[depth - 1]
-                estimate = (before[2] + 0.5) / (before[1] + before[2] + 1)
-                passed, left = ((passed + left * own[depth - 1] * estimate)[parent[depth]],
-                                (left * (1 - own[depth - 1]))[parent[depth]])
-            ones.append(passed + left * (one + 0.5) / (zero + one + 1))
-        tree = cls(np.concatenate([level[0] for level in levels]), np.concatenate(ones),
-                   np.zeros(0, np.int64), np.zeros(0))
-        order = np.argsort(keys)
-        tree.grams, tree.logs = keys[order], tree.predict(keys[order])
-        return tree
+        for (_, zero, one), parent, weight in zip(levels, parents, reversed(weights)):
+            if ones:
+                passed, left = passed[parent], left[parent]
+            plain = (one + 0.5) / (zero + one + 1)
+            ones.append(passed + left * plain)
+            passed, left = passed + left * weight * plain, left * (1 - weight)
+        return np.concatenate([level[0] for level in levels]), np.concatenate(ones), levels[0][0], mixed
 
     def predict(self, gram: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after its context, from the nodes."""
