@@ -8,6 +8,7 @@ document matches it. Lines of fewer than five words have no token and always sta
    tokens. Only lines that share such a token with a different line go on. They are few.
 2. Join. The tokens of the lines left are ordered by rarity. Lines are paired by their
    first tokens, with bounds on their lengths and on the tokens' places, and verified.
+   Tokens that no other line has among its first ones can't be common and don't count there.
    Every line is first tried against the earliest one that has the token, which settles
    most lines of a large group of variants; only the rest meet all earlier lines.
 
