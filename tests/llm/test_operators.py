@@ -153,6 +153,20 @@ def test_leaks_are_found_also_with_changed_words(spark):
     assert decontaminate.drop_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_every_exact_copy_is_found_in_a_large_benchmark(spark):
+    rng = random.Random(10)
+    words = prose(rng, 6000).split()
+    items = [" ".join(rng.choices(words, k=rng.randrange(15, 60))) for _ in range(3000)]
+    texts = [f"{prose(rng, 20)} {item} {prose(rng, 20)}" for item in items[::10]]
+    index = decontaminate.fit_index(table(spark, texts), spark.createDataFrame(
+        [*enumerate(items)], "item_id long, text string"))
+    assert [decontaminate.find_leaks(t, index) for t in texts] == [[i] for i in range(0, 3000, 10)]
+    changed = [item.split() for item in items[::100]]
+    for item in changed:
+        item[len(item) // 2] = "other"
+    assert [decontaminate.find_leaks(" ".join(c), index) for c in changed] == [[i] for i in range(0, 3000, 100)]
+
+
 def test_byte_predictions_sum_to_one_and_learn():
     rng = random.Random(8)
     text = lm_scoring.normal_bytes(prose(rng, 500))
