@@ -167,6 +167,21 @@ def test_every_exact_copy_is_found_in_a_large_benchmark(spark):
     assert [decontaminate.find_leaks(" ".join(c), index) for c in changed] == [[i] for i in range(0, 3000, 100)]
 
 
+def test_short_and_long_items_are_found_in_other_text(spark):
+    rng = random.Random(11)
+    common = prose(rng, 400).split()  # around the items stand words that many documents hold
+    items = [prose(rng, n).split() for n in (6, 7, 8, 9, 150, 200, 400) for _ in range(6)]
+    texts = []
+    for item in items:
+        changed = list(item)
+        changed[1] = rng.choice(common)
+        around = [" ".join(rng.choices(common, k=60)) for _ in range(2)]
+        texts.append(f"{around[0]} {' '.join(changed)} {around[1]}")
+    index = decontaminate.fit_index(table(spark, texts), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert [decontaminate.find_leaks(t, index) for t in texts] == [[i] for i in range(len(items))]
+
+
 def test_byte_predictions_sum_to_one_and_learn():
     rng = random.Random(8)
     text = lm_scoring.normal_bytes(prose(rng, 500))
