@@ -139,6 +139,16 @@ def test_toxic_texts_are_found_and_clean_ones_kept(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(len(texts)) if i >= 40 or i % 2 == 0}
 
 
+def test_toxic_texts_are_learned_among_many_copies(spark):
+    rng = random.Random(12)
+    rows = [(prose(rng) + (" vile" if i % 2 else ""), i % 2, i % 2) for i in range(200)]
+    rows += [(text, 0, 0) for text in (None, "a clean text") for _ in range(1000)]
+    chain = toxicity.fit_chain(spark.createDataFrame(rows, "text string, poor int, toxic int"),
+                               ["poor", "toxic"], max_texts=300)
+    docs = table(spark, [prose(rng) + (" vile" if i % 2 else "") for i in range(40)])
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, chain).collect()} == set(range(0, 40, 2))
+
+
 def test_leaks_are_found_also_with_changed_words(spark):
     rng = random.Random(7)
     items = [prose(rng, n) for n in (16, 30, 50)]

@@ -8,7 +8,7 @@ from probabilities as uncertain as those it will get for new texts.
 Features are whole words and pieces of words of three to five characters, which find
 word stems inside compounds. The pieces are chosen by how unevenly they occur over the
 categories, and each counts as present or absent. The chain is fitted on a bounded
-sample: at most ``max_texts`` labelled texts. Predictions read whole texts.
+sample: about ``max_texts`` different labelled texts. Predictions read whole texts.
 """
 
 import math
@@ -133,16 +133,18 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
               max_texts: int = 12_000, features_per_category: int = 150, folds: int = 4) -> Chain:
     """Fit a chain on labelled texts; each category column holds 1, 0 or null (taken as 0).
 
-    Above ``max_texts`` rows, those with the smallest hashes of their texts are used.
+    Copies of a text count once, with the labels that at least half of them have. Above
+    ``max_texts`` different texts, those with the smallest hashes are used.
     A category that only one label occurs for gets a model of its share alone.
     """
-    n_rows = labelled.count()
-    fair = F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < math.ceil(
-        (1 << 20) * min(1.0, max_texts / max(1, n_rows)))
-    rows = labelled.where(fair).select(F.col(text_col).alias("text"), *[
-        F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(f"y{k}") for k, c in enumerate(categories)])
+    place = F.pmod(F.xxhash64(text_col), F.lit(1 << 40))
+    n_texts = labelled.select(place.alias("place")).distinct().count()
+    fair = place < math.ceil((1 << 40) * min(1.0, max_texts / max(1, n_texts)))
     labels = [f"y{k}" for k in range(len(categories))]
-    features = _choose_features(rows, labels, features_per_category)
+    rows = cut_lineage(labelled.where(fair).groupBy(F.col(text_col).alias("text"), place.alias("place")).agg(*[
+        (F.avg(F.coalesce(F.col(c).cast("int"), F.lit(0))) >= 0.5).cast("int").alias(y)
+        for y, c in zip(labels, categories)]))
+    features = _choose_features(rows.select("text", *labels), labels, features_per_category)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of = Featurizer(features)
@@ -150,8 +152,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
             batch["text"] = [of(t) for t in batch["text"]]
             yield batch.rename(columns={"text": "found"})
 
-    sample = (rows.mapInPandas(encode, "found array<int>, " + ", ".join(f"{y} int" for y in labels))
-              .orderBy(*labels, "found").limit(2 * max_texts).toPandas())
+    sample = (rows.mapInPandas(encode, "found array<int>, place long, " + ", ".join(f"{y} int" for y in labels))
+              .orderBy("place").limit(2 * max_texts).toPandas())
+    # Each fold gets its share of every label.
+    sample = sample.sort_values([*labels, "place"], ignore_index=True)
     x = np.zeros((len(sample), len(features)), np.float32)
     for i, found in enumerate(sample["found"]):
         x[i, np.asarray(found, int)] = 1
