@@ -128,6 +128,15 @@ def test_language_is_found_in_held_out_texts(spark):
     assert [r.f.lang_pred for r in got[60:65]] == ["und", "und", "und", got[63].f.lang_pred, "und"]
 
 
+def test_language_words_come_from_whole_and_different_texts(spark):
+    rng = random.Random(13)
+    rows = [(f"{'start ' * 500}{word}", "a") for word in prose(rng, 50).split()]
+    rows += [(text, "a") for text in ("same", "again", "more", "copy") for _ in range(100)]
+    known = language_id.fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"),
+                                         texts_per_language=54)
+    assert set(known["a"].decode().split()) == {w for text, _ in rows for w in text.split()}
+
+
 def test_toxic_texts_are_found_and_clean_ones_kept(spark):
     rng = random.Random(6)
     rows = [(prose(rng) + (" vile" if i % 4 == 0 else ""), int(i % 2 == 0), int(i % 4 == 0))

@@ -5,9 +5,8 @@ text is compressed once with every dictionary as zstandard raw content; the lang
 whose dictionary gives the smallest output is the answer. Texts that two languages
 compress almost equally well are marked as not reliable.
 
-Dictionaries are fitted on a bounded sample: at most ``texts_per_language`` labelled
-texts of each language, and ``chars_per_text`` characters of each. Predictions read
-whole texts.
+Dictionaries are fitted on at most ``texts_per_language`` different labelled texts of each
+language. These and the texts to predict are read as a whole.
 """
 
 import math
@@ -31,27 +30,40 @@ UNKNOWN = "und"
 
 
 def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                     texts_per_language: int = 400, chars_per_text: int = 2000,
-                     dictionary_bytes: int = 30_000) -> dict[str, bytes]:
+                     texts_per_language: int = 400, dictionary_bytes: int = 30_000) -> dict[str, bytes]:
     """A dictionary for every language, the most frequent language first.
 
     Rows with a null text or language are left out; no labelled row gives no dictionary.
     """
-    known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    pieces = known.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("order"),
-                          F.substring(text_col, 1, chars_per_text).alias("piece"))
-    ranked = pieces.withColumn("rank", F.row_number().over(
-        Window.partitionBy("lang").orderBy("order", "piece")))
-    sample = ranked.where(F.col("rank") <= texts_per_language).select("lang", "piece").collect()
-    sizes = {r["lang"]: r["n"] for r in known.groupBy(F.col(lang_col).alias("lang"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    words = {lang: Counter() for lang in sorted(sizes, key=lambda k: (-sizes[k], k))}
-    for row in sample:
-        words[row["lang"]].update(sorted(set(LETTERS.findall(row["piece"].lower()))))
+    known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("order"), F.col(text_col).alias("text"))
+    ranked = known.select("lang", "order").distinct().withColumn("rank", F.row_number().over(
+        Window.partitionBy("lang").orderBy("order")))
+    chosen_texts = ranked.where(F.col("rank") <= texts_per_language).select("lang", "order")
+    sample = known.join(F.broadcast(chosen_texts), ["lang", "order"]).groupBy("lang", "order").agg(
+        F.min("text").alias("text"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[tuple[str, str]] = Counter()
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                counts.update((lang, word) for word in set(LETTERS.findall(text.lower())))
+        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["lang", "word", "n"])
+
+    counted = (sample.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
+               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    frequent = counted.withColumn("rank", F.row_number().over(
+        Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+    # A word takes two bytes at least, so more words than this never fit.
+    rows = frequent.where(F.col("rank") <= dictionary_bytes // 2 + 1).collect()
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    words: dict[str, list[str]] = {lang: [] for lang in sorted(sizes, key=lambda k: (-sizes[k], k))}
+    for row in sorted(rows, key=lambda r: r["rank"]):
+        words[row["lang"]].append(row["word"])
     out = {}
-    for lang, counts in words.items():
+    for lang, ordered in words.items():
         chosen, size = [], 0
-        for word, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])):
+        for word in ordered:
             size += len(word.encode()) + 1
             if size > dictionary_bytes:
                 break
