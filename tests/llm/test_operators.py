@@ -65,7 +65,7 @@ def test_lines_match_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            tokens = set(zip(*(words[k:] for k in range(5))))
+            tokens = set(zip(*(words[k:] for k in range(5)))) or {tuple(words)} - {()}
             if not tokens or all(len(tokens & e) < 0.8 * len(tokens | e) for e in earlier):
                 kept.append(line)
             earlier += [tokens] if tokens else []

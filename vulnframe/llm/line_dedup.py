@@ -2,7 +2,8 @@
 
 The tokens of a line are its runs of five words; two lines match when the Jaccard
 similarity of their token sets is at least 0.8. A line goes if an earlier line of any
-document matches it. Lines of fewer than five words have no token and always stay.
+document matches it. A line of one to four words has all of them as its only token, so it
+matches lines of the same words. Lines without a word always stay.
 
 1. Screen. With any fixed order of tokens, two matching sets share one of their first
    tokens. Only lines that share such a token with a different line go on. They are few.
@@ -39,10 +40,11 @@ def _words(line: Column) -> Column:
 
 
 def _tokens(words: Column) -> Column:
-    """Sorted distinct hashes of a line's runs of five words; a shorter line has none."""
+    """Sorted distinct hashes of a line's runs of five words, or of all words of a shorter line."""
     runs = F.transform(words, lambda _, i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
     return F.sort_array(F.array_distinct(
-        F.slice(runs, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))))
+        F.slice(runs, F.lit(1), F.greatest(
+            F.size(words) - (SHINGLE_WORDS - 1), F.least(F.size(words), F.lit(1))))))
 
 
 def _first_tokens(line: Column) -> Column:
