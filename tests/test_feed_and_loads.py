@@ -12,6 +12,7 @@ from vulnframe.operators.normalize import feed_children, feed_records, record_oc
 from vulnframe.operators.validate import feed_violations, quarantine_records, with_violations
 from conftest import sf
 from vulnframe.plans import ingest, loads, profiles
+from vulnframe.schemas import FEED_FILES
 from vulnframe.sources import feed as pages
 from vulnframe.sources.tables import TableStore, empty_tables, read_table
 
@@ -34,6 +35,29 @@ def test_page_coverage_finds_missing_and_bad_offsets(feed):
     assert rows == {(2, 4), (2, 8)}
 
 
+@pytest.mark.parametrize("after", ["] junk", ", {}", "}", ' , {"vulnerabilities": []}] x'])
+def test_text_after_the_page_makes_it_bad(spark, after):
+    body = feedcase.page(0, feedcase.PAGE0)
+    rows = [("a", 1, feedcase.t(0), body + after), ("b", 1, feedcase.t(1), f" {body}\n")]
+    feed = spark.createDataFrame(rows, FEED_FILES)
+    assert [r.path for r in pages.bad_pages(feed).collect()] == ["a"]
+    assert [r.path for r in pages.scan_feed_pages(feed).collect()] == ["b"]
+
+
+def test_not_a_number_makes_a_page_bad(spark):
+    body = feedcase.page(0, []).replace('"totalResults": 8', '"totalResults": NaN')
+    assert "NaN" in body
+    assert pages.bad_pages(spark.createDataFrame([("a", 1, feedcase.t(0), body)], FEED_FILES)).count() == 1
+
+
+def test_size_and_total_come_from_the_first_page(spark):
+    rows = [("a", 1, feedcase.t(0), feedcase.page(-2, [], total=2, size=2)),
+            ("b", 1, feedcase.t(1), feedcase.page(0, [], total=6, size=2)),
+            ("c", 1, feedcase.t(2), feedcase.page(4, [], total=6, size=2))]
+    got = pages.page_coverage(spark.createDataFrame(rows, FEED_FILES)).collect()
+    assert [r.start_index for r in got] == [2]
+
+
 def test_records_parse_times_and_keep_text(feed):
     occ = record_occurrences(feed)
     recs = {r.id: r for r in feed_records(occ).where(F.col("crawl_id") == 1).collect()}

@@ -43,18 +43,20 @@ def cpe_attributes(uri: Column) -> dict[str, Column]:
     fields are null and extra fields are joined into ``other`` with ':'. Any
     other URI gives all fields null.
     """
-    rest = F.substring(uri, len(PREFIX) + 1, 1 << 30)
-    # Protect escaped backslashes, then escaped colons, split at the remaining
-    # colons and restore the escapes inside each field.
+    rest = F.substring(uri, F.lit(len(PREFIX) + 1), F.length(uri))
+    # Most names have no escape and are split as they are. In others, protect escaped
+    # backslashes, then escaped colons, split at the remaining colons and restore the
+    # escapes inside each field.
     guarded = F.regexp_replace(F.regexp_replace(rest, r"\\\\", "\u0001"), r"\\:", "\u0002")
-    parts = F.transform(
+    restored = F.transform(
         F.split(guarded, ":"),
         lambda p: F.regexp_replace(F.regexp_replace(p, "\u0001", r"\\\\"), "\u0002", r"\\:"))
+    parts = F.when(F.contains(uri, F.lit("\\")), restored).otherwise(F.split(rest, ":"))
     ok = uri.startswith(PREFIX)
     out = {}
     for i, name in enumerate(CPE_FIELDS[:-1]):
         out[name] = F.when(ok & (F.size(parts) > i), F.get(parts, i))
     last = len(CPE_FIELDS) - 1
     out["other"] = F.when(ok & (F.size(parts) > last),
-                          F.array_join(F.slice(parts, last + 1, 1 << 20), ":"))
+                          F.array_join(F.slice(parts, F.lit(last + 1), F.size(parts)), ":"))
     return out

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parsing import exact_decimal, feed_time
 from ..schemas import RECORD
@@ -19,7 +20,7 @@ OCCURRENCE_KEY = ["path", "landed_at", "record_pos"]
 ARRIVAL = ["landed_at", "crawl_id", "start_index", "record_pos"]
 
 
-def record_occurrences(feed_files: DataFrame) -> DataFrame:
+def record_occurrences(feed_files: DataFrame, schema: T.StructType = RECORD) -> DataFrame:
     """One row per record of every valid landing, with its raw JSON and parsed ``cve``.
 
     The explode of one element keeps later filters from parsing the record again.
@@ -28,7 +29,7 @@ def record_occurrences(feed_files: DataFrame) -> DataFrame:
     return (pages
             .select("path", "crawl_id", "landed_at", "start_index",
                     F.posexplode("records").alias("record_pos", "raw"))
-            .select("*", F.explode(F.array(F.from_json("raw", RECORD).getField("cve"))).alias("cve")))
+            .select("*", F.explode(F.array(F.from_json("raw", schema).getField("cve"))).alias("cve")))
 
 
 # ----------------------------------------------------------------- field maps

@@ -63,6 +63,23 @@ class FeedLoad:
     def violations(self) -> DataFrame:
         return feed_violations(self.checked)
 
+    def stage(self, folder: str) -> None:
+        """Write the deduplicated batches and go on from what was written.
+
+        Each upsert names its batch three times, which would compute it three times. Spark
+        also knows the size of a written batch and can send a small one to all tasks.
+        """
+        spark = self.checked.sparkSession
+        for t, rows in self.batches.items():
+            rows.write.parquet(f"{folder}/{t}.parquet")
+            self.batches[t] = spark.read.schema(rows.schema).parquet(f"{folder}/{t}.parquet")
+        self.apply()
+
+    def apply(self) -> None:
+        """Plan the new tables from the snapshot and the batches."""
+        self.tables = {t: upsert(self.snapshot[t], self.batches[t], KEYS[t], VALUE_COLUMNS[t],
+                                 self.batch_ts) for t in TABLES}
+
 
 def checked_occurrences(feed_files: DataFrame) -> DataFrame:
     """Record occurrences of valid landings with their violation arrays."""
@@ -92,8 +109,7 @@ def plan_feed_load(feed_files: DataFrame, snapshot: dict[str, DataFrame],
     ts = batch_ts or default_batch_ts(feed_files)
     load = FeedLoad(checked=checked, snapshot=snapshot, batch_ts=ts)
     load.batches = batch_rows(accepted(checked))
-    load.tables = {t: upsert(snapshot[t], load.batches[t], KEYS[t], VALUE_COLUMNS[t], ts)
-                   for t in TABLES}
+    load.apply()
     return load
 
 
@@ -107,15 +123,20 @@ def write_feed_load(spark: SparkSession, load: FeedLoad, feed_files: DataFrame,
     (load.checked.where(F.size("violations") > 0)
      .select("path", "landed_at", "record_pos", F.col("cve.id").alias("cve_id"), "violations", "raw")
      .write.options(**JSON_TIMES).json(f"{aside}/records"))
-    return store.write_version(version, load.tables)
+    load.stage(f"{store.root}/batches/v={version}-{uuid.uuid4().hex[:12]}")
+    return store.write_version(version, load.tables, load.batch_ts)
 
 
 def load_feed(spark: SparkSession, feed_files: DataFrame, snapshot: dict[str, DataFrame],
-              store_root: str, batch_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Apply landed pages to a snapshot and commit the result; returns the new tables."""
+              store_root: str, batch_ts: dt.datetime | None = None,
+              label: str | None = None) -> dict[str, DataFrame]:
+    """Apply landed pages to a snapshot and commit the result; returns the new tables.
+
+    ``label`` names the version; by default it is the batch time.
+    """
     load = plan_feed_load(feed_files, snapshot, batch_ts)
     try:
-        return write_feed_load(spark, load, feed_files, store_root)
+        return write_feed_load(spark, load, feed_files, store_root, label)
     finally:
         load.checked.unpersist()
 

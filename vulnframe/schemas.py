@@ -221,6 +221,18 @@ CVE_RECORD = T.StructType([
 
 RECORD = T.StructType([T.StructField("cve", CVE_RECORD)])
 
+# Match criteria with their version bounds, the only part read of records sent for them.
+RANGE_RECORD = T.StructType([T.StructField("cve", T.StructType([
+    T.StructField("configurations", T.ArrayType(T.StructType([
+        T.StructField("nodes", T.ArrayType(T.StructType([
+            T.StructField("cpeMatch", T.ArrayType(T.StructType([
+                T.StructField(name, T.StringType()) for name in (
+                    "matchCriteriaId", "criteria", "versionStartIncluding", "versionStartExcluding",
+                    "versionEndIncluding", "versionEndExcluding")]))),
+        ]))),
+    ]))),
+]))])
+
 # ------------------------------------------------------------------ request log
 
 API_REQUESTS = T.StructType([
@@ -233,4 +245,15 @@ API_REQUESTS = T.StructType([
     T.StructField("client_addr", T.StringType()),
 ])
 
-ALL_SCHEMAS = {**TABLES, "feed_files": FEED_FILES, "api_requests": API_REQUESTS}
+# ------------------------------------------------------------ installed software
+
+INVENTORY = T.StructType([
+    T.StructField("install_id", T.LongType()),
+    T.StructField("asset_id", T.LongType()),
+    T.StructField("vendor", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("version", T.StringType()),
+])
+
+ALL_SCHEMAS = {**TABLES, "feed_files": FEED_FILES, "range_files": FEED_FILES,
+               "api_requests": API_REQUESTS, "inventory": INVENTORY}

@@ -14,7 +14,11 @@ from pyspark.sql import types as T
 
 from ..schemas import PAGE
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
+# Follows each body in the parsed array. Where it isn't read as the second element, the
+# body held more, or less, than one object.
+END_MARK = "end of page body"
 
 
 def landings(feed_files: DataFrame) -> DataFrame:
@@ -25,17 +29,20 @@ def landings(feed_files: DataFrame) -> DataFrame:
 def parse_pages(landed: DataFrame) -> DataFrame:
     """Add the parsed page header, the raw record texts and a validity flag.
 
-    The body is parsed as the only element of a JSON array, so white space around the
-    object is fine and anything else after it is not. The parse stands in an explode of
+    The body is parsed as the first element of a JSON array and an end mark as the second,
+    so white space around the object is fine and anything else after it is not. The parse stands in an explode of
     one element: filters on its result can't be pushed below it, which would parse each
     body once for every field they name.
     """
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAGE), PARSE_OPTIONS)
+    end = F.lit(f',{{"vulnerabilities":["{END_MARK}"]}}]')
+    parsed = F.from_json(F.concat(F.lit("["), "body", end), T.ArrayType(PAGE), PARSE_OPTIONS)
     page = F.get("_pages", F.lit(0))
+    whole = (F.size("_pages") == 2) & (
+        F.get("_pages", F.lit(1))["vulnerabilities"] == F.array(F.lit(END_MARK)))
     return (landed.select("path", "crawl_id", "landed_at", "body",
                           F.explode(F.array(parsed)).alias("_pages"))
             .select("path", "crawl_id", "landed_at", "body",
-                    F.coalesce((F.size("_pages") == 1) & page["startIndex"].isNotNull()
+                    F.coalesce(whole & page["startIndex"].isNotNull()
                                & page["vulnerabilities"].isNotNull(), F.lit(False)).alias("valid"),
                     page["startIndex"].alias("start_index"),
                     page["resultsPerPage"].alias("results_per_page"),
@@ -77,8 +84,8 @@ def expected_offsets(valid_headers: DataFrame) -> DataFrame:
     """
     head = (valid_headers
             .groupBy("crawl_id")
-            .agg(F.min(F.struct("start_index", "landed_at", "results_per_page",
-                                "total_results")).alias("h"))
+            .agg(F.min(F.struct(F.col("start_index") != 0, "start_index", "landed_at",
+                                "results_per_page", "total_results")).alias("h"))
             .select("crawl_id", F.col("h.results_per_page").cast("bigint").alias("size"),
                     F.col("h.total_results").alias("total"))
             .where((F.col("size") > 0) & (F.col("total") > 0)))

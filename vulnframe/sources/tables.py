@@ -52,6 +52,7 @@ _COMMIT = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("batch_ts", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
 #: Keeps the microseconds of timestamps in JSON files.
@@ -96,8 +97,12 @@ class TableStore:
     def is_committed(self, label: str) -> bool:
         return self.commits().where(F.col("label") == label).limit(1).count() > 0
 
-    def write_version(self, label: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write every table of one version, then commit it; return the written tables."""
+    def write_version(self, label: str, tables: dict[str, DataFrame],
+                      batch_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
+        """Write every table of one version, then commit it; return the written tables.
+
+        ``batch_ts`` is the time that a load stamped on the rows of its batch.
+        """
         folder = f"v={uuid.uuid4().hex}"
         for name, df in tables.items():
             (_sort_for_layout(name, df).write
@@ -107,7 +112,7 @@ class TableStore:
         last = self._last()
         marker = self.spark.createDataFrame(
             [(last["number"] + 1 if last else 0, label, folder, dt.datetime.now(dt.timezone.utc),
-              sorted(tables))], _COMMIT)
+              batch_ts, sorted(tables))], _COMMIT)
         marker.coalesce(1).write.mode("append").options(**JSON_TIMES).json(f"{self.root}/_commits")
         return self._read(f"{self.root}/{folder}", {n: df.schema for n, df in tables.items()})
 
@@ -120,13 +125,30 @@ class TableStore:
         root = self.current_root()
         return None if root is None else self._read(root, self.schemas)
 
-    def all_versions(self, name: str) -> DataFrame:
-        """The rows that all committed versions hold of one table, for stores that only add rows."""
+    def loads(self) -> DataFrame:
+        """Number, label, folder and batch time of each load; of loads with one label, the newest."""
+        newest = F.max(F.struct("number", "folder", "batch_ts")).alias("c")
+        return (self.commits().where("batch_ts IS NOT NULL").groupBy("label").agg(newest)
+                .select("label", "c.*"))
+
+    def versions(self) -> list[tuple[str, dict[str, DataFrame]]]:
+        """Label and tables of each load, oldest first."""
+        return [(r["label"], self._read(f"{self.root}/{r['folder']}", self.schemas))
+                for r in self.loads().orderBy("number").collect()]
+
+    def all_versions(self, name: str, folder: bool = False) -> DataFrame:
+        """The rows that all committed versions hold of one table, read in one pass.
+
+        ``folder`` adds the folder of the version that each row is from.
+        """
         folders = [r["folder"] for r in self.commits().select("folder").collect()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(
-            *[f"{self.root}/{f}/{name}.parquet" for f in folders])
+        rows = (self.spark.read.schema(self.schemas[name]).parquet(
+            *[f"{self.root}/{f}/{name}.parquet" for f in folders]) if folders
+            else self.spark.createDataFrame([], self.schemas[name]))
+        if not folder:
+            return rows
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        return rows.withColumn("folder", F.regexp_extract(path, "/(v=[0-9a-f]{32})/", 1))
 
 
 def version_id(ts: dt.datetime, tag: str = "") -> str:
