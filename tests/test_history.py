@@ -99,6 +99,24 @@ def test_history_starts_from_the_tables_before(spark, store):
     assert not any(r[3] == "2024-06" for r in got)
 
 
+def test_counts_kept_current_equal_a_recount(spark, store):
+    def counted(tables):
+        return {(r.report, r["item"]): r.n for r in history.group_counts(tables).collect()}
+
+    first = empty_tables(spark)
+    got = history.report_count_changes(store, first).collect()
+    before, want = counted(first), set()
+    for month, tables in store.versions():
+        after = counted(tables)
+        want |= {(month, *g, before.get(g, 0), after.get(g, 0)) for g in before.keys() | after.keys()
+                 if before.get(g, 0) != after.get(g, 0)}
+        before = after
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert ("2024-07", "worst_products", None, 0, 1) in want
+    # Counts that are stored already stay as they are.
+    assert {tuple(r) for r in history.report_count_changes(store, first).collect()} == want
+
+
 def test_a_repeated_month_loses_and_changes_nothing(spark, store):
     before, told = business(store.current()), history.load_history(store, empty_tables(spark)).collect()
     history.load_months(spark, spark.createDataFrame(FILES, FEED_FILES), empty_tables(spark), store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedcase import page, record, t
 from vulnframe.functions.versions import plain_version, version_key
-from vulnframe.plans.inventory import BOUNDS, cpe_version_ranges, match_inventory
+from vulnframe.plans.inventory import BOUNDS, cpe_version_ranges, match_inventory, plan_upgrades
 from vulnframe.schemas import CVE_CPE, FEED_FILES, INVENTORY
 
 RANGES = "match_criteria_id string, cpe23_uri string, " + ", ".join(f"{b} string" for b in BOUNDS)
@@ -80,11 +80,11 @@ def affects(version, named, bounds):
     return True
 
 
-@pytest.mark.parametrize("rows_per_part", [3, 20_000])
-def test_matches_equal_brute_force(spark, rows_per_part):
-    rng = random.Random(5)
+def random_rows(seed):
+    """Installs, ranges and names with odd versions and bounds."""
+    rng = random.Random(seed)
     versions = ["2.4", "2.4.0", "2.10", "1", "0.9.11", "2.4-rc1", "-", "", None, "*", "3.0.1"]
-    bounds = [None, None, None, "1.0", "2.4", "2.10", "3", "soon"]
+    bounds = [None, None, None, "1.0", "2.4", "2.10", "3", "3.0", "soon"]
     installs = [(i, rng.randrange(9), rng.choice(["acme", "ACME", "other"]), rng.choice(["app", "App", "none"]),
                  rng.choice(versions)) for i in range(80)]
     ranges = [(f"M{i}", "cpe", *[rng.choice(bounds) for _ in BOUNDS]) for i in range(25)]
@@ -93,20 +93,57 @@ def test_matches_equal_brute_force(spark, rows_per_part):
         version = rng.choice([*versions, "*", "*", "*"])
         uri = f"cpe:2.3:a:{rng.choice(['acme', 'Acme', 'x'])}:app" + ("" if version is None else f":{version}:*")
         names.append((f"CVE-{i % 50}", f"M{rng.randrange(30)}", rng.random() < 0.8, uri, None, None))
+    return installs, ranges, names
+
 
+def affecting(vendor, product, version, names, ranges):
+    """CVEs that affect one version of a product."""
     known = {r[0]: r[2:] for r in ranges}
+    found = set()
+    for cve, key, vulnerable, uri, *_ in names:
+        _, _, _, v, p, *rest = uri.split(":")
+        if (vulnerable and (v.lower(), p.lower()) == (vendor, product)
+                and affects(version, rest[0] if rest else None, known.get(key, (None,) * 4))):
+            found.add(cve)
+    return found
+
+
+def frames(spark, installs, ranges, names):
+    return (spark.createDataFrame(installs, INVENTORY), spark.createDataFrame(names, CVE_CPE),
+            spark.createDataFrame(ranges, RANGES))
+
+
+@pytest.mark.parametrize("rows_per_part", [3, 20_000])
+def test_matches_equal_brute_force(spark, rows_per_part):
+    installs, ranges, names = random_rows(5)
     want = {}
-    for _, asset, vendor, product, version in installs:
-        for cve, key, vulnerable, uri, *_ in names:
-            _, _, _, v, p, *rest = uri.split(":")
-            if (vulnerable and v.lower() == vendor.lower() and p.lower() == product.lower()
-                    and affects(version, rest[0] if rest else None, known.get(key, (None,) * 4))):
-                want[(vendor.lower(), product.lower(), version, cve)] = None
-    for v, p, version, cve in want:
-        same = [a for _, a, x, y, z in installs if (x.lower(), y.lower(), z) == (v, p, version)]
-        want[(v, p, version, cve)] = (len(same), len(set(same)))
-
-    got = match_inventory(spark.createDataFrame(installs, INVENTORY), spark.createDataFrame(names, CVE_CPE),
-                          spark.createDataFrame(ranges, RANGES), rows_per_part).collect()
+    for v, p, version in {(v.lower(), p.lower(), n) for _, _, v, p, n in installs}:
+        assets = [a for _, a, x, y, n in installs if (x.lower(), y.lower(), n) == (v, p, version)]
+        for cve in affecting(v, p, version, names, ranges):
+            want[(v, p, version, cve)] = (len(assets), len(set(assets)))
+    got = match_inventory(*frames(spark, installs, ranges, names), rows_per_part).collect()
     assert len(got) == len(want) > 100
     assert {tuple(r)[:4]: tuple(r)[4:] for r in got} == want
+
+
+def test_upgrades_equal_brute_force(spark):
+    chosen = 0
+    for seed in (6, 7):
+        installs, ranges, names = random_rows(seed)
+        ends = {r[0]: r[5] for r in ranges}
+        want = {}
+        for v, p, version in {(v.lower(), p.lower(), n) for _, _, v, p, n in installs}:
+            n_cves = len(affecting(v, p, version, names, ranges))
+            if not n_cves:
+                continue
+            fixed = {ends.get(key) for _, key, vulnerable, uri, *_ in names
+                     if vulnerable and uri.lower().startswith(f"cpe:2.3:a:{v}:{p}:*")}
+            options = [(len(affecting(v, p, f, names, ranges)), number(f), len(f), f) for f in fixed
+                       if number(f) is not None and number(version) is not None and number(f) > number(version)]
+            best = min(options, default=(n_cves,))
+            assets = {a for _, a, x, y, n in installs if (x.lower(), y.lower(), n) == (v, p, version)}
+            want[(v, p, version)] = (len(assets), n_cves, *((best[3], best[0]) if best[0] < n_cves else (None, None)))
+        got = plan_upgrades(*frames(spark, installs, ranges, names)).collect()
+        assert len(got) == len(want) and {tuple(r)[:3]: tuple(r)[3:] for r in got} == want
+        chosen += sum(w[2] is not None for w in want.values())
+    assert chosen

@@ -37,6 +37,9 @@ def test_stream_load_equals_batch_load_after_restart(spark, scratch):
     batch = loads.plan_feed_load(feed, snap, persist=False).tables
     for t in batch:
         assert business(streamed[t]) == business(batch[t]), t
+    # Each batch wrote its own rows only.
+    added = feed_stream.StreamedTables(spark, args[0], snap).store.all_versions("cves").count()
+    assert 0 < added <= loads.checked_occurrences(feed).count()
     again = feed_stream.stream_load(spark, landing, snap, *args)
     assert sorted(again["cves"].collect()) == sorted(streamed["cves"].collect())
     cves = streamed["cves"]

@@ -7,10 +7,12 @@ read from them too, so neither needs a load to run again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.normalize import ARRIVAL, CHILD_ITEMS
 from ..operators.upsert import last_wins
@@ -19,8 +21,8 @@ from ..schemas import CHILD_TABLES, KEYS, TABLES
 from ..session import job, run_dir
 from ..sources.tables import TableStore, read_stored, read_table, version_id
 from .loads import VALUE_COLUMNS, checked_occurrences, default_batch_ts, load_feed
-from .reports import (highest_exploitability, highest_impact, severity_distribution,
-                      top_attack_vectors, worst_products)
+from .reports import (attack_vector_counts, highest_exploitability, highest_impact, product_counts,
+                      severity_counts, severity_distribution, top_attack_vectors, worst_products)
 
 #: Report, its answer from the stored tables; each gives an item and its count or score.
 REPORTS = {
@@ -80,6 +82,76 @@ def refresh_reports(store: TableStore) -> DataFrame:
         "value", F.col("value").cast("decimal(20,1)"))
 
 
+# --------------------------------------------------------- counts kept current
+
+GROUP_COUNTS = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("item", T.StringType()),
+    T.StructField("n", T.LongType())])
+COUNT_CHANGES = T.StructType([
+    T.StructField("load_month", T.StringType()), *GROUP_COUNTS.fields[:2],
+    T.StructField("old_count", T.LongType()), T.StructField("new_count", T.LongType())])
+
+
+def group_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(report, item, n) over all groups of the counting reports.
+
+    Each CVE adds to the counts by itself, so the counts of some CVEs can be taken out of, or
+    added to, the counts of all.
+    """
+    counts = {
+        "severity_distribution": severity_counts(tables["cves"], tables["cve_impact"]),
+        "worst_products": product_counts(tables["cves"], tables["cve_cpe"]),
+        "top_attack_vectors": attack_vector_counts(tables["cves"], tables["cve_impact"]),
+    }
+    return _union([df.toDF("item", "n").select(F.lit(name).alias("report"), "item", "n")
+                   for name, df in counts.items()])
+
+
+def correct_counts(counts: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame],
+                   batch_ts: dt.datetime) -> DataFrame:
+    """(report, item, old_count, new_count) of all groups after a load that stamped ``batch_ts``.
+
+    Only CVEs with a row in the load's batch are counted, as they were before and as they are now.
+    """
+    used = ["cves", "cve_impact", "cve_cpe"]
+    ids = _union([after[t].where(F.col("_modified_at") == F.lit(batch_ts)).select(
+        F.col(KEYS[t][0]).alias("_touched")) for t in used]).distinct()
+
+    def touched(tables):
+        return {t: tables[t].join(ids, F.col(KEYS[t][0]) == F.col("_touched"), "left_semi") for t in used}
+
+    parts = [counts.select("report", "item", F.col("n").alias("old"), F.lit(0).alias("change")),
+             group_counts(touched(before)).select("report", "item", F.lit(0).alias("old"), (-F.col("n")).alias("change")),
+             group_counts(touched(after)).select("report", "item", F.lit(0).alias("old"), F.col("n").alias("change"))]
+    return _union(parts).groupBy("report", "item").agg(
+        F.sum("old").alias("old_count"), F.sum(F.col("old") + F.col("change")).alias("new_count"))
+
+
+def report_count_changes(store: TableStore, before: dict[str, DataFrame]) -> DataFrame:
+    """Keep the counts of all groups beside the store, and list what each load changed.
+
+    ``before`` holds the tables that the first load started from. Loads whose counts are
+    stored already aren't counted again.
+    """
+    kept = TableStore(store.spark, f"{store.root}/report_counts", {"counts": GROUP_COUNTS, "changes": COUNT_CHANGES})
+    known = {r["label"]: r["folder"] for r in kept.commits().collect()}
+    counts, changes = None, []
+    for load, (month, after) in zip(store.loads().orderBy("number").collect(), store.versions()):
+        label = f"{month} version {load['number']}"
+        if label in known:
+            tables = kept.version(known[label])
+        else:
+            groups = correct_counts(counts if counts is not None else group_counts(before), before, after,
+                                    load["batch_ts"])
+            tables = kept.write_version(label, {
+                "counts": groups.where("new_count <> 0").select("report", "item", F.col("new_count").alias("n")),
+                "changes": groups.where("old_count <> new_count").select(
+                    F.lit(month).alias("load_month"), "report", "item", "old_count", "new_count")})
+        counts, before = tables["counts"], after
+        changes.append(tables["changes"])
+    return _union(changes) if changes else store.spark.createDataFrame([], COUNT_CHANGES)
+
+
 # -------------------------------------------------------------------- history
 
 def load_history(store: TableStore, before: dict[str, DataFrame]) -> DataFrame:
@@ -188,6 +260,15 @@ def run_load_history(spark: SparkSession, root: str, store_root: str | None = No
     return load_history(store, read_stored(spark, root))
 
 
+@job
+def run_report_count_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Which group counts of the reports each monthly load changed. An existing store is only read."""
+    store = TableStore(spark, store_root or run_dir(spark, "monthly"))
+    if store_root is None:
+        load_months(spark, read_table(spark, root, "feed_files"), read_stored(spark, root), store)
+    return report_count_changes(store, read_stored(spark, root))
+
+
 @job
 def run_purge_withdrawn_children(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Child rows that the feed withdrew, removed from the store (a fresh one is loaded first)."""

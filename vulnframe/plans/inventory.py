@@ -80,22 +80,21 @@ def within_bounds(version: Column) -> Column:
                          for b, (_, holds) in BOUNDS.items()])
 
 
-def match_inventory(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame,
-                    rows_per_part: int = 20_000) -> DataFrame:
-    """One row per distinct installed software and CVE that affects it.
-
-    Names with a version meet the installs of that version in an equi-join. Names with
-    version '*' meet all installed versions of their product, as about as many pairs match
-    as are compared. A product with more than ``rows_per_part`` such names is dealt over
-    several tasks by CVE, and its installed versions, which are few, go to each. The table
-    of these products has at most one row for every ``rows_per_part`` names.
+def affected_software(software: DataFrame, cpe: DataFrame, ranges: DataFrame,
+                      rows_per_part: int = 20_000) -> DataFrame:
+    """Distinct software (lower-case vendor and product, version, more columns) with each CVE that affects it.
+
+    Names with a version meet the software of that version in an equi-join. Names with
+    version '*' meet all versions of their product, as about as many pairs match as are
+    compared. A product with more than ``rows_per_part`` such names is dealt over several
+    tasks by CVE, and its versions, which are few, go to each. The table of these products
+    has at most one row for every ``rows_per_part`` names.
     """
-    installed = installed_software(inventory)
     names = vulnerable_names(cpe)
     product = ["vendor", "product"]
-    out = [*product, "version", "cve_id", "n_installs", "n_assets"]
+    out = [*software.columns, "cve_id"]
 
-    exact = (installed.withColumn("plain", plain_version(F.col("version")))
+    exact = (software.withColumn("plain", plain_version(F.col("version")))
              .join(names.where("version <> '*'")
                    .select(*product, plain_version(F.col("version")).alias("plain"), "cve_id").distinct(),
                    [*product, "plain"]).select(*out))
@@ -110,7 +109,7 @@ def match_inventory(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame,
     parts = F.coalesce("parts", F.lit(1))
     dealt = (ranged.join(F.broadcast(popular), product, "left")
              .withColumn("part", F.pmod(F.hash("cve_id"), parts)).drop("parts"))
-    copies = (installed.withColumn("key", version_key(F.col("version")))
+    copies = (software.withColumn("key", version_key(F.col("version")))
               .join(F.broadcast(popular), product, "left")
               .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts"))
     matched = (copies.join(dealt, [*product, "part"]).where(within_bounds(F.col("key")))
@@ -118,6 +117,53 @@ def match_inventory(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame,
     return exact.unionByName(matched).distinct()
 
 
+def match_inventory(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame,
+                    rows_per_part: int = 20_000) -> DataFrame:
+    """One row per distinct installed software and CVE that affects it."""
+    return affected_software(installed_software(inventory), cpe, ranges, rows_per_part).select(
+        "vendor", "product", "version", "cve_id", "n_installs", "n_assets")
+
+
+def fixed_versions(cpe: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct dotted versions before which a product is vulnerable: the first ones that aren't."""
+    ends = ranges.select("match_criteria_id", F.col("version_end_excluding").alias("fixed"))
+    return (vulnerable_names(cpe).where("version = '*'").join(ends, "match_criteria_id")
+            .where(version_key(F.col("fixed")).isNotNull())
+            .select("vendor", "product", F.col("fixed").alias("version")).distinct())
+
+
+def plan_upgrades(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame) -> DataFrame:
+    """For installed software that CVEs affect, the fixed version with the fewest CVEs left.
+
+    Only higher fixed versions of the product count; of equally good ones the lowest is taken.
+    ``target_version`` and ``n_cves_left`` are null where none has fewer CVEs than the
+    installed version. Installed and fixed versions are matched with the CVEs in one pass.
+    """
+    software = ["vendor", "product", "version"]
+    installed = installed_software(inventory)
+    fixed = fixed_versions(cpe, ranges)
+    both = (installed.select(*software, "n_assets").withColumn("is_fix", F.lit(False))
+            .unionByName(fixed.withColumn("n_assets", F.lit(0).cast("long")).withColumn("is_fix", F.lit(True))))
+    counted = affected_software(both, cpe, ranges).groupBy(*software, "n_assets", "is_fix").agg(
+        F.count(F.lit(1)).alias("n_cves"))
+    affected = counted.where("NOT is_fix").select(*software, "n_assets", "n_cves")
+    # A fixed version that no CVE affects has no row in the counts.
+    choices = (fixed.withColumn("n", F.lit(0).cast("long"))
+               .unionByName(counted.where("is_fix").select(*software, F.col("n_cves").alias("n")))
+               .groupBy(*software).agg(F.max("n").alias("left"))
+               .select("vendor", "product", F.struct(
+                   "left", version_key(F.col("version")).alias("key"), F.length("version").alias("length"),
+                   F.col("version").alias("text")).alias("choice")))
+    better = ((version_key(F.col("version")) < F.col("choice.key")) & (F.col("choice.left") < F.col("n_cves")))
+    best = (affected.join(choices, ["vendor", "product"]).where(better)
+            .groupBy(*software).agg(F.min("choice").alias("best"))
+            .select(F.col("vendor").alias("_v"), F.col("product").alias("_p"), F.col("version").alias("_n"), "best"))
+    same = ((F.col("vendor") == F.col("_v")) & (F.col("product") == F.col("_p")) & (F.col("version") == F.col("_n")))
+    return affected.join(best, same, "left").select(
+        *software, "n_assets", "n_cves", F.col("best.text").alias("target_version"),
+        F.col("best.left").alias("n_cves_left"))
+
+
 @job
 def run_cpe_version_ranges(spark: SparkSession, root: str) -> DataFrame:
     """The affected version range of each match criterion in the landed range pages."""
@@ -129,3 +175,10 @@ def run_match_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Which CVEs affect the installed software under ``root``."""
     return match_inventory(read_table(spark, root, "inventory"), read_table(spark, root, "cve_cpe"),
                            run_cpe_version_ranges(spark, root))
+
+
+@job
+def run_plan_upgrades(spark: SparkSession, root: str) -> DataFrame:
+    """Which fixed version to upgrade each vulnerable installed software to."""
+    return plan_upgrades(read_table(spark, root, "inventory"), read_table(spark, root, "cve_cpe"),
+                         run_cpe_version_ranges(spark, root))

@@ -86,6 +86,16 @@ FROM cves WHERE id = 'CVE-2023-0000017'
 
 # -------------------------------------------------------- Q2 severity counts
 
+def severity_counts(cves: DataFrame, impact: DataFrame,
+                    cutoff: str | dt.datetime = CUTOFF) -> DataFrame:
+    """CVEs before the cutoff per severity of their newest scored version, in no order."""
+    rated = newest_version(impact, ["version", "base_severity"],
+                           F.col("base_severity").isNotNull())
+    return (rated.join(before_cutoff(cves, cutoff), "cve_id", "left_semi")
+            .groupBy(F.col("base_severity").alias("severity"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def severity_distribution(cves: DataFrame, impact: DataFrame,
                           cutoff: str | dt.datetime = CUTOFF) -> DataFrame:
     """CVEs published before the cutoff per severity of their newest scored version.
@@ -93,13 +103,8 @@ def severity_distribution(cves: DataFrame, impact: DataFrame,
     Rows without a severity are dropped before ranking, so an older version's
     severity counts when the newest has none. Rows follow the domain order.
     """
-    rated = newest_version(impact, ["version", "base_severity"],
-                           F.col("base_severity").isNotNull())
-    counted = (rated.join(before_cutoff(cves, cutoff), "cve_id", "left_semi")
-               .groupBy(F.col("base_severity").alias("severity"))
-               .agg(F.count(F.lit(1)).alias("count")))
     pos = domain_position(F.col("severity"), SEVERITY)
-    return counted.orderBy((pos == 0).asc(), pos.asc(), F.col("severity").asc())
+    return severity_counts(cves, impact, cutoff).orderBy((pos == 0).asc(), pos.asc(), F.col("severity").asc())
 
 
 SEVERITY_DISTRIBUTION_SQL = """
@@ -114,9 +119,9 @@ SELECT base_severity AS severity, count(*) AS count FROM ranked WHERE rn = 1 GRO
 
 # ------------------------------------------------------- Q3 worst products
 
-def worst_products(cves: DataFrame, cpe: DataFrame, cutoff: str | dt.datetime = CUTOFF,
-                   k: int = 10) -> DataFrame:
-    """The k product names with the most CPE rows among CVEs before the cutoff.
+def product_counts(cves: DataFrame, cpe: DataFrame,
+                   cutoff: str | dt.datetime = CUTOFF) -> DataFrame:
+    """CPE rows of CVEs before the cutoff per product name (``product``, ``n``), in no order.
 
     A CVE without CPE rows adds one to the null product, as an outer join
     would. Written as a semi join plus an anti join rather than an outer join:
@@ -131,7 +136,13 @@ def worst_products(cves: DataFrame, cpe: DataFrame, cutoff: str | dt.datetime =
                .agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 0)
                .select(F.lit(None).cast("string").alias("product"), "n"))
-    return (named.unionByName(unnamed)
+    return named.unionByName(unnamed)
+
+
+def worst_products(cves: DataFrame, cpe: DataFrame, cutoff: str | dt.datetime = CUTOFF,
+                   k: int = 10) -> DataFrame:
+    """The k product names with the most CPE rows among CVEs before the cutoff."""
+    return (product_counts(cves, cpe, cutoff)
             .orderBy(F.col("n").desc(), F.col("product").asc_nulls_last())
             .limit(k)
             .select("product", F.col("n").alias("number_of_known_vulnerabilities")))
@@ -218,14 +229,20 @@ HIGHEST_EXPLOITABILITY_SQL = _top_scored_sql("exploitability_score")
 
 # ------------------------------------------------------- Q6 attack vectors
 
-def top_attack_vectors(cves: DataFrame, impact: DataFrame, cutoff: str | dt.datetime = CUTOFF,
-                       k: int = 10) -> DataFrame:
-    """CVEs before the cutoff per attack vector of their newest version that has one."""
+def attack_vector_counts(cves: DataFrame, impact: DataFrame,
+                         cutoff: str | dt.datetime = CUTOFF) -> DataFrame:
+    """CVEs before the cutoff per attack vector of their newest version that has one, in no order."""
     rated = newest_version(impact, ["version", "access_vector"],
                            F.col("access_vector").isNotNull())
     return (rated.join(before_cutoff(cves, cutoff), "cve_id", "left_semi")
             .groupBy(F.col("access_vector").alias("attack_vector"))
-            .agg(F.count(F.lit(1)).alias("usage"))
+            .agg(F.count(F.lit(1)).alias("usage")))
+
+
+def top_attack_vectors(cves: DataFrame, impact: DataFrame, cutoff: str | dt.datetime = CUTOFF,
+                       k: int = 10) -> DataFrame:
+    """The k most frequent attack vectors of CVEs before the cutoff."""
+    return (attack_vector_counts(cves, impact, cutoff)
             .orderBy(F.col("usage").desc(), F.col("attack_vector").asc())
             .limit(k))
 

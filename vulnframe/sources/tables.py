@@ -131,10 +131,13 @@ class TableStore:
         return (self.commits().where("batch_ts IS NOT NULL").groupBy("label").agg(newest)
                 .select("label", "c.*"))
 
+    def version(self, folder: str) -> dict[str, DataFrame]:
+        """The tables of one committed version."""
+        return self._read(f"{self.root}/{folder}", self.schemas)
+
     def versions(self) -> list[tuple[str, dict[str, DataFrame]]]:
         """Label and tables of each load, oldest first."""
-        return [(r["label"], self._read(f"{self.root}/{r['folder']}", self.schemas))
-                for r in self.loads().orderBy("number").collect()]
+        return [(r["label"], self.version(r["folder"])) for r in self.loads().orderBy("number").collect()]
 
     def all_versions(self, name: str, folder: bool = False) -> DataFrame:
         """The rows that all committed versions hold of one table, read in one pass.

@@ -64,62 +64,65 @@ def stream_batch_rows(accepted_occ: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def merge_by_arrival(current: DataFrame, batch: DataFrame, keys: list[str], values: list[str],
-                     batch_ts: dt.datetime) -> DataFrame:
-    """Apply batch rows whose arrival is later than the stored row's (snapshot rows
-    have none, so any feed row replaces them)."""
-    ts = F.lit(batch_ts).cast("timestamp")
-    bkeys = batch.select(*keys)
-    kept = current.join(bkeys, keys, "left_anti")
-    old = current.join(bkeys, keys, "left_semi").select(
-        *keys, *[F.col(c).alias(f"_old_{c}") for c in values + ["_created_at", "_modified_at",
-                                                                   "_arrival"]])
-    j = batch.join(old, keys, "left")
-    wins = F.col("_old__arrival").isNull() | (F.col("_arrival") > F.col("_old__arrival"))
-    applied = j.select(
-        *keys,
-        *[F.when(wins, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in values],
-        F.coalesce(F.col("_old__created_at"), ts).alias("_created_at"),
-        F.when(wins, F.greatest(ts, F.coalesce(F.col("_old__modified_at"), ts)))
-        .otherwise(F.col("_old__modified_at")).alias("_modified_at"),
-        F.when(wins, F.col("_arrival")).otherwise(F.col("_old__arrival")).alias("_arrival"))
-    order = [c for c in current.columns if c in set(keys) | set(values)] + [
-        "_created_at", "_modified_at", "_arrival"]
-    return kept.select(*order).unionByName(applied).select(*order)
-
-
-class StreamLoader:
-    """Applies each micro-batch of landed files to the five tables of a TableStore."""
+class StreamedTables:
+    """The five tables as a snapshot and the rows that micro-batches have added since.
+
+    A micro-batch only writes its own rows, each with its arrival, as one version of the
+    store. Reading resolves them: per key the last arrival wins, in whatever order the
+    batches came, and keys that no batch has sent keep their row of the snapshot.
+    """
 
     def __init__(self, spark: SparkSession, store_root: str, snapshot: dict[str, DataFrame]):
-        self.spark = spark
         self.store = TableStore(spark, store_root, STREAM_SCHEMAS)
-        self.snapshot = {t: df.withColumn("_arrival", F.lit(None).cast(ARRIVAL_TYPE))
-                         for t, df in snapshot.items()}
+        self.snapshot = snapshot
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+    def add(self, batch: DataFrame, epoch_id: int) -> None:
+        """Append one micro-batch of landed files; repeating it has no further effect."""
         version = _epoch_version(epoch_id)
         if self.store.is_committed(version):
             return
         batch_ts = _batch_time(batch)
         if batch_ts is None:
             return
-        current = self.store.current() or self.snapshot
+        stamp = F.lit(batch_ts).cast("timestamp")
         checked = with_violations(record_occurrences(batch)).persist()
         try:
-            rows = stream_batch_rows(accepted(checked))
-            tables = {t: merge_by_arrival(current[t], rows[t], KEYS[t], VALUE_COLUMNS[t],
-                                          batch_ts) for t in TABLES}
+            rows = {t: df.withColumns({"_created_at": stamp, "_modified_at": stamp}).select(*STREAM_SCHEMAS[t].names)
+                    for t, df in stream_batch_rows(accepted(checked)).items()}
             q = f"{self.store.root}/quarantine/v={version}"
             bad_landings(batch).write.mode("overwrite").options(**JSON_TIMES).json(f"{q}/bad_pages")
             (checked.where(F.size("violations") > 0)
              .select("path", "landed_at", "record_pos", F.col("cve.id").alias("cve_id"),
                      "violations", "raw")
              .write.mode("overwrite").options(**JSON_TIMES).json(f"{q}/records"))
-            self.store.write_version(version, tables)
+            self.store.write_version(version, rows)
         finally:
             checked.unpersist()
 
+    def current(self) -> dict[str, DataFrame]:
+        """The tables with all batches applied (business and audit columns)."""
+        return {t: resolve(self.snapshot[t], self.store.all_versions(t), KEYS[t], VALUE_COLUMNS[t])
+                for t in TABLES}
+
+
+def resolve(snapshot: DataFrame, added: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """A snapshot with the last arrival of each added key.
+
+    A new key was created with the first batch that sent it. ``_modified_at`` is the time of the
+    last batch that did, or of its creation where that is later.
+    """
+    last = F.max(F.struct("_arrival", *values)).alias("last")
+    newest = (added.groupBy(*keys)
+              .agg(last, F.min("_created_at").alias("_first"), F.max("_modified_at").alias("_last"))
+              .select(*keys, *[F.col(f"last.{c}").alias(c) for c in values], "_first", "_last"))
+    sent = added.select(*keys).distinct()
+    old = snapshot.join(sent, keys, "left_semi").select(*keys, F.col("_created_at").alias("_old"))
+    created = F.coalesce("_old", "_first")
+    applied = newest.join(old, keys, "left").withColumns(
+        {"_created_at": created, "_modified_at": F.greatest(created, F.col("_last"))})
+    return snapshot.join(sent, keys, "left_anti").select(*snapshot.columns).unionByName(
+        applied.select(*snapshot.columns))
+
 
 def stream_load(spark: SparkSession, source: str, snapshot: dict[str, DataFrame],
                 store_root: str, checkpoint: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
@@ -128,14 +131,13 @@ def stream_load(spark: SparkSession, source: str, snapshot: dict[str, DataFrame]
     Returns the five current tables (business and audit columns). Re-running
     with the same checkpoint applies only files that arrived since.
     """
-    loader = StreamLoader(spark, store_root, snapshot)
+    tables = StreamedTables(spark, store_root, snapshot)
     q = (table_stream(spark, source, FEED_FILES, files_per_batch)
-         .writeStream.foreachBatch(loader)
+         .writeStream.foreachBatch(tables.add)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    current = loader.store.current() or loader.snapshot
-    return {t: df.drop("_arrival") for t, df in current.items()}
+    return tables.current()
 
 
 # ------------------------------------------------------------ crawl progress
