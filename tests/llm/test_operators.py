@@ -158,6 +158,22 @@ def test_toxic_texts_are_learned_among_many_copies(spark):
     assert {r.doc_id for r in toxicity.drop_toxic(docs, chain).collect()} == set(range(0, 40, 2))
 
 
+def test_all_texts_stay_where_none_is_labelled_toxic(spark):
+    docs = table(spark, [*ODD, "vile"])
+    for rows in ([], [("vile", 1, 0), ("good", 0, None)]):
+        chain = toxicity.fit_chain(spark.createDataFrame(rows, "text string, poor int, toxic int"), ["poor", "toxic"])
+        assert toxicity.drop_toxic(docs, chain).count() == len(ODD) + 1
+
+
+def test_sample_holds_each_labelled_text_once(spark):
+    docs = table(spark, ["a", "b", "a", None, "", "a"])
+    labels = spark.createDataFrame([(0, 1, 1), (2, 1, 1), (5, 0, 0), (3, 0, None), (9, 1, 1)],
+                                   "doc_id long, poor int, toxic int")
+    got = {(r.text, r.poor, r.toxic) for r in toxicity.labelled_sample(docs, labels).collect()}
+    assert got == {("a", 1, 1), (None, 0, 0)}
+    assert toxicity.labelled_sample(docs, labels, most=1).count() == 1
+
+
 def test_leaks_are_found_also_with_changed_words(spark):
     rng = random.Random(7)
     items = [prose(rng, n) for n in (16, 30, 50)]

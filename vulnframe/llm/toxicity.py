@@ -9,6 +9,9 @@ Features are whole words and pieces of words of three to five characters, which
 word stems inside compounds. The pieces are chosen by how unevenly they occur over the
 categories, and each counts as present or absent. The chain is fitted on a bounded
 sample: about ``max_texts`` different labelled texts. Predictions read whole texts.
+
+A text belongs to a category from the probability on that separates the out-of-fold
+predictions best. A category that no labelled text has is never predicted.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, job
-from .common import read_table
+from .common import read_table, stored
 
 WORDS = regex.compile(r"\p{L}+")
 _REMEMBERED_WORDS = 200_000
@@ -74,13 +77,25 @@ def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 10
     return w
 
 
+def best_threshold(probability: np.ndarray, y: np.ndarray) -> float:
+    """The probability from which on taking texts as positive has the highest F1 score."""
+    order = np.argsort(-probability, kind="stable")
+    p, hits = probability[order], np.cumsum(y[order])
+    last = np.append(p[1:] < p[:-1], True)  # equal probabilities are taken together
+    score = np.where(last, 2 * hits / (np.arange(1, len(p) + 1) + y.sum()), -1)
+    best = int(np.argmax(score))
+    # Half way to the next lower probability, as new texts vary.
+    return float((p[best] + (p[best + 1] if best + 1 < len(p) else 0)) / 2)
+
+
 @dataclass
 class Chain:
-    """A fitted chain: category names in order, features, and one weight vector each."""
+    """A fitted chain: category names in order, features, and one weight vector and threshold each."""
 
     categories: list[str]
     features: list[str]
     weights: list[np.ndarray]
+    thresholds: list[float]
 
     def predict(self, rows: list[list[int]]) -> np.ndarray:
         """Probabilities, one column for each category."""
@@ -135,7 +150,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
 
     Copies of a text count once, with the labels that at least half of them have. Above
     ``max_texts`` different texts, those with the smallest hashes are used.
-    A category that only one label occurs for gets a model of its share alone.
+    A category that no text has, as where nothing is labelled, gets probability 0.
     """
     place = F.pmod(F.xxhash64(text_col), F.lit(1 << 40))
     n_texts = labelled.select(place.alias("place")).distinct().count()
@@ -160,15 +175,21 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
     for i, found in enumerate(sample["found"]):
         x[i, np.asarray(found, int)] = 1
     fold = np.arange(len(sample)) % folds
-    weights = []
+    weights, thresholds = [], []
     for y in (sample[c].to_numpy(float) for c in labels):
-        weights.append(fit_linear(x, y))
         unseen = np.zeros(len(y))
+        if not y.any():
+            weights.append(np.append(np.zeros(x.shape[1]), -np.inf))
+            thresholds.append(0.5)
+            x = np.hstack([x, unseen[:, None].astype(np.float32)])
+            continue
+        weights.append(fit_linear(x, y))
         for f in range(folds):
             w = fit_linear(x[fold != f], y[fold != f])
             unseen[fold == f] = _sigmoid(x[fold == f] @ w[:-1] + w[-1])
+        thresholds.append(best_threshold(unseen, y))
         x = np.hstack([x, unseen[:, None].astype(np.float32)])
-    return Chain(categories, features, weights)
+    return Chain(categories, features, weights, thresholds)
 
 
 def predict(text: Column, chain: Chain) -> Column:
@@ -187,25 +208,47 @@ def predict(text: Column, chain: Chain) -> Column:
 CATEGORIES = ["poor", "toxic"]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> DataFrame:
+    """Up to ``most`` different labelled texts with ``poor`` and ``toxic``, by the order of their hashes.
+
+    Texts are hashed where they lie. Only ids, hashes and labels are shuffled, and only the
+    sample's texts are fetched. Of copies, one stands for all, with the labels that at
+    least half of them have.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"))
+    chosen = (hashed.join(labels, "doc_id").groupBy("hash")
+              .agg(F.min("doc_id").alias("doc_id"), *[
+                  (F.avg(F.coalesce(F.col(c).cast("int"), F.lit(0))) >= 0.5).cast("int").alias(c) for c in CATEGORIES])
+              .orderBy("hash").limit(most))
+    # At most ``most`` short rows are sent to all tasks.
+    return docs.select("doc_id", "text").join(F.broadcast(stored(chosen, "toxicity/sample")), "doc_id")
+
+
 def corpus_chain(spark: SparkSession, root: str) -> Chain:
     """The chain fitted on the labelled documents: poor quality, then toxic."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("poor"), "toxic").where("toxic IS NOT NULL")
-    return fit_chain(docs.join(labels, "doc_id"), CATEGORIES)
+    return fit_chain(labelled_sample(read_table(spark, root, "documents"), labels), CATEGORIES)
+
 
+def is_in(probabilities: Column, chain: Chain, category: str) -> Column:
+    """Whether predicted probabilities put a text into a category."""
+    k = chain.categories.index(category)
+    return F.get(probabilities, F.lit(k)) >= chain.thresholds[k]
 
-def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text",
-               threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is not predicted toxic."""
-    toxic = F.element_at(predict(F.col(text_col), chain), chain.categories.index("toxic") + 1)
-    return docs.where(toxic < threshold)
+
+def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is not predicted toxic.
+
+    A chain fitted without toxic texts keeps all rows.
+    """
+    return docs.where(~is_in(predict(F.col(text_col), chain), chain, "toxic"))
 
 
 @job
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Probability of each category for every document, and whether it is toxic."""
-    found = read_table(spark, root, "documents").select(
-        "doc_id", predict(F.col("text"), corpus_chain(spark, root)).alias("p"))
+    chain = corpus_chain(spark, root)
+    found = read_table(spark, root, "documents").select("doc_id", predict(F.col("text"), chain).alias("p"))
     return found.select("doc_id", *[F.col("p")[k].alias(c) for k, c in enumerate(CATEGORIES)],
-                        (F.col("p")[1] >= 0.5).alias("is_toxic"))
+                        is_in(F.col("p"), chain, "toxic").alias("is_toxic"))
