@@ -1,7 +1,9 @@
 """Connected components against a brute-force union-find; sketches against exact counts."""
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf
@@ -126,3 +128,38 @@ def test_chain_of_near_copies_comes_back_whole(spark):
     got = graphs.near_duplicate_descriptions(desc).collect()
     assert {r.cve_id for r in got} == {f"CVE-{k:02d}" for k in range(12)}
     assert {r.group_id for r in got} == {"CVE-00"}
+
+
+def test_similar_texts_share_a_group_as_by_brute_force(spark):
+    rng = random.Random(8)
+    texts = []
+    for base in ([f"w{rng.randrange(400)}" for _ in range(n)] for n in (30, 60, 90, 6)):
+        for _ in range(25):
+            words = list(base)
+            for _ in range(rng.randrange(4)):
+                words[rng.randrange(len(words))] = f"x{rng.randrange(9)}"
+            texts.append(" ".join(words) + rng.choice(["", ".", "!"]))
+    texts += ["one two", "One, two", "\u65e5\u672c\u8a9e\u306e\u6587\u7ae0\u3067\u3059\u3002" * 3,
+              "\u65e5\u672c\u8a9e\u306e\u6587\u7ae0\u3067\u3059" * 3, "...", texts[0]]
+
+    def runs(text):
+        text = text.lower()
+        words = re.findall(r"\w+", text) if " " in text else re.findall(r"\w", text)
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    ids = [f"CVE-{i:03d}" for i in range(len(texts))]
+    sets = [runs(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if sets[i] and sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    want = {}
+    for i, g in enumerate(group):
+        if len({texts[k] for k in range(len(texts)) if group[k] == g}) > 1:
+            want[ids[i]] = (ids[g], group.count(g), len(sets[i] & sets[g]) / len(sets[i] | sets[g]), texts[i] == texts[g])
+    desc = spark.createDataFrame([(i, "en", t) for i, t in zip(ids, texts)], "cve_id string, lang string, value string")
+    got = {r.cve_id: (r.group_id, r.n_members, pytest.approx(r.similarity), r.exact_copy)
+           for r in graphs.near_duplicate_descriptions(desc).collect()}
+    assert got == want and len(want) > 40

@@ -6,12 +6,13 @@ All three are connected components over a bipartite graph (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cpe import has_product, report_product, report_vendor
 from ..functions.text import strip_unicode
-from ..operators.graph import bipartite_components, link_components
+from ..operators.graph import bipartite_components
+from ..operators.similarity import jaccard, similar_groups
 from ..session import cut_lineage, job
 from ..sources.tables import read_table
 
@@ -38,80 +39,49 @@ def cve_criteria_components(cpe: DataFrame) -> DataFrame:
     return comps.select(F.col("node").alias("cve_id"), "component", "size")
 
 
-# MinHash signature length and banding: 8 bands of 5 hashes flag pairs with a
-# Jaccard similarity of 0.8 at about 96% and of 0.3 at about 2%.
-N_BANDS = 8
-ROWS_PER_BAND = 5
-SHINGLE_WORDS = 3
+SHINGLE_WORDS = 5
 
 
-def minhash_signature(hashes, n: int):
-    """n MinHash values of an array of 64-bit shingle hashes (n seeded rehashes)."""
-    return F.array(*[F.array_min(F.transform(hashes, _seeded_hash(i))) for i in range(n)])
+def word_shingles(text: Column) -> Column:
+    """Hashes of a text's different runs of five words, in lower case; a shorter text is one run.
 
-
-def _seeded_hash(seed: int):
-    return lambda s: F.xxhash64(s, F.lit(seed))
-
-
-def _agreement(n: int):
-    """Share of equal MinHash values in ``sig`` and ``a_sig``."""
-    return F.size(F.filter(F.arrays_zip("sig", "a_sig"), lambda z: z["sig"] == z["a_sig"])) / F.lit(n)
-
-
-def word_shingles(text):
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    n = F.size(words)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - SHINGLE_WORDS + 1, F.lit(1))),
-                        lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
-    return F.array_distinct(grams)
+    Words are runs of letters and digits. In a text without white space, as in scripts that
+    don't use it, each letter or digit is a word.
+    """
+    lower = F.lower(text)
+    words = F.filter(F.when(text.rlike(r"\s"), F.split(lower, r"[^\p{L}\p{N}]+"))
+                     .otherwise(F.split(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", ""), "")), lambda w: w != "")
+    return F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.array_join(F.slice(w, i, F.lit(SHINGLE_WORDS)), " ")))))[0]
 
 
-def near_duplicate_descriptions(desc: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def near_duplicate_descriptions(desc: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Groups of CVEs whose English descriptions are near copies.
 
-    Texts are cut into word 3-gram shingles and summarised by MinHash. In every LSH
-    bucket each text is compared with the bucket's first one; pairs with an estimated
-    Jaccard similarity of at least ``min_similarity`` are links, and groups are the
-    connected components. Each member reports its similarity to the group's first CVE,
-    which can be lower, and whether its text is an exact copy of it. Texts without
-    letters or digits have no shingles and are left out. Only groups with at least two members and
-    at least one inexact copy are kept, so plain duplicates stay with
-    ``duplicate_descriptions``.
+    Texts are sets of runs of five words. Two texts whose sets have a Jaccard similarity of at least
+    ``min_similarity`` are linked, and groups are the connected components; exact copies
+    count as one text. Each member reports its similarity to the group's first CVE, which can be
+    lower, and whether its text is an exact copy of it. Texts without letters or digits
+    are left out. Only groups with at least one inexact copy are kept, so plain duplicates
+    stay with ``duplicate_descriptions``.
     """
-    n = N_BANDS * ROWS_PER_BAND
-    en = (desc.where(F.col("lang") == "en")
-          .select("cve_id", strip_unicode(F.col("value")).alias("text"))
-          .where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-          .dropDuplicates(["cve_id"]))
-    # Shingle hashes and signatures are written once to the shared folder: both
-    # are costly higher-order expressions and each is read several times below.
-    hashed = cut_lineage(en.select("cve_id", "text", F.transform(
-        word_shingles(F.col("text")), lambda s: F.xxhash64(s)).alias("h")))
-    sig = cut_lineage(hashed.select("cve_id", "text", minhash_signature(F.col("h"), n)
-                                    .alias("sig")))
-    bands = sig.select("cve_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(N_BANDS - 1)),
-        lambda b: F.xxhash64(F.slice(F.col("sig"), b * ROWS_PER_BAND + 1, ROWS_PER_BAND))))
-        .alias("band", "bucket"))
-    keys = ["band", "bucket"]
-    first = bands.groupBy(*keys).agg(F.min("cve_id").alias("first_id"))
-    met = (bands.join(first, keys).where("cve_id > first_id").select("cve_id", "first_id").distinct()
-           .join(sig.select("cve_id", "sig"), "cve_id")
-           .join(sig.select(F.col("cve_id").alias("first_id"), F.col("sig").alias("a_sig")), "first_id"))
-    comps = link_components(met.where(_agreement(n) >= min_similarity), "cve_id", "first_id")
-    grouped = comps.select(F.col("node").alias("cve_id"), F.col("component").alias("group_id"))
-    anchor = sig.select(F.col("cve_id").alias("group_id"), F.col("sig").alias("a_sig"),
-                        F.col("text").alias("a_text"))
-    members = (grouped.join(sig, "cve_id").join(anchor, "group_id")
-               .select("group_id", "cve_id", _agreement(n).alias("similarity"),
-                       (F.col("text") == F.col("a_text")).alias("exact_copy")))
-    inexact = (members.groupBy("group_id")
-               .agg(F.count(F.lit(1)).alias("n_members"),
-                    F.max((~F.col("exact_copy")).cast("int")).alias("_inexact"))
-               .where((F.col("n_members") >= 2) & (F.col("_inexact") == 1)))
-    return (members.join(inexact.select("group_id", "n_members"), "group_id")
-            .select("group_id", "cve_id", "n_members", "similarity", "exact_copy"))
+    en = cut_lineage(desc.where(F.col("lang") == "en")
+                     .select("cve_id", strip_unicode(F.col("value")).alias("text"))
+                     .where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+                     .groupBy("cve_id").agg(F.min("text").alias("text")))
+    texts = cut_lineage(en.groupBy("text").agg(F.min("cve_id").alias("id"))
+                        .select("text", "id", word_shingles(F.col("text")).alias("tokens")))
+    groups = similar_groups(texts.select("id", "tokens"), min_similarity)
+    # A component is named by its smallest CVE, as each text is.
+    linked = texts.join(groups, F.col("id") == F.col("node")).select("text", "tokens", F.col("component").alias("group_id"))
+    anchor = texts.select(F.col("id").alias("group_id"), F.col("tokens").alias("first"), F.col("text").alias("first_text"))
+    rated = linked.join(anchor, "group_id").select(
+        "text", "group_id", jaccard(F.col("tokens"), F.col("first")).alias("similarity"),
+        (F.col("text") == F.col("first_text")).alias("exact_copy"))
+    members = cut_lineage(en.join(rated, "text").select("group_id", "cve_id", "similarity", "exact_copy"))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return members.join(sizes, "group_id").select("group_id", "cve_id", "n_members", "similarity", "exact_copy")
 
 
 @job
