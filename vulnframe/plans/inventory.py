@@ -18,7 +18,7 @@ from ..functions.versions import plain_version, version_key
 from ..operators.normalize import ARRIVAL, cpe_items, record_occurrences
 from ..operators.upsert import last_wins
 from ..schemas import RANGE_RECORD
-from ..session import job
+from ..session import cut_lineage, job
 from ..sources.tables import read_table
 
 #: Bound column, its name in the feed, and whether an installed version lies within it.
@@ -137,15 +137,16 @@ def plan_upgrades(inventory: DataFrame, cpe: DataFrame, ranges: DataFrame) -> Da
 
     Only higher fixed versions of the product count; of equally good ones the lowest is taken.
     ``target_version`` and ``n_cves_left`` are null where none has fewer CVEs than the
-    installed version. Installed and fixed versions are matched with the CVEs in one pass.
+    installed version. Installed and fixed versions are matched with the CVEs in one pass. What
+    is named several times is written first, which keeps the plans small.
     """
+    ranges = cut_lineage(ranges)
     software = ["vendor", "product", "version"]
-    installed = installed_software(inventory)
-    fixed = fixed_versions(cpe, ranges)
-    both = (installed.select(*software, "n_assets").withColumn("is_fix", F.lit(False))
+    fixed = cut_lineage(fixed_versions(cpe, ranges))
+    both = (installed_software(inventory).select(*software, "n_assets").withColumn("is_fix", F.lit(False))
             .unionByName(fixed.withColumn("n_assets", F.lit(0).cast("long")).withColumn("is_fix", F.lit(True))))
-    counted = affected_software(both, cpe, ranges).groupBy(*software, "n_assets", "is_fix").agg(
-        F.count(F.lit(1)).alias("n_cves"))
+    counted = cut_lineage(affected_software(cut_lineage(both), cpe, ranges)
+                          .groupBy(*software, "n_assets", "is_fix").agg(F.count(F.lit(1)).alias("n_cves")))
     affected = counted.where("NOT is_fix").select(*software, "n_assets", "n_cves")
     # A fixed version that no CVE affects has no row in the counts.
     choices = (fixed.withColumn("n", F.lit(0).cast("long"))
