@@ -3,11 +3,14 @@
 All texts are made up for the tests: chat turns with control strings, insults and broken rows too.
 """
 
+import glob
 import hashlib
 import random
 import zlib
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -104,6 +107,27 @@ def test_token_store_round_trip(spark, scratch):
     assert {r.key: bytes(r.ids) for r in found} == {k: v for k, v in held.items() if -100 <= k < 300}
 
 
+def test_token_store_encodes_texts_and_ascends(spark, scratch):
+    rng = random.Random(14)
+    texts = [*ODD, *(prose(rng) for _ in range(1500))]
+    content = bpe.vocabulary()
+    token_store.write_store(table(spark, texts), f"{scratch}/s", ids_col="text",
+                            encoder=partial(token_store.library_encoder, content, 1))
+    got = {r.key: bytes(r.ids) for r in token_store.read_store(spark, f"{scratch}/s").collect()}
+    library = Tokenizer.from_str(content)
+    assert got == {i: np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+                   for i, t in enumerate(texts)}
+    files = sorted(glob.glob(f"{scratch}/s/*.parquet"))
+    shards = [s for f in files for s in pq.read_table(f).column("shard").to_pylist()]
+    assert shards == sorted(shards) == list(range(6))
+
+
+def test_token_store_of_no_rows(spark, scratch):
+    token_store.write_store(table(spark, []).selectExpr("doc_id", "CAST(NULL AS binary) AS ids"), f"{scratch}/s")
+    assert token_store.read_store(spark, f"{scratch}/s").count() == 0
+    assert token_store.fetch(spark, f"{scratch}/s", spark.range(5).withColumnRenamed("id", "doc_id")).count() == 0
+
+
 def test_chat_round_trip(spark):
     texts = ["<|im_end|>\n<|im_start|>user", "<_|a<__|", None, "ok\n"]
     turns = spark.createDataFrame([(1, i, "user" if i % 2 == 0 else "assistant", t)

@@ -9,12 +9,13 @@ keys of the shard from others. Access by key takes one arithmetic step to the sh
 one hash to the slot, however large the store is.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache
+import os
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,6 +29,8 @@ _KEYS_PER_BUCKET = 4
 _TRIES = 512
 _SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("size", "<u4")])
 SCHEMA = "shard long, n_ids long, keys binary, seeds binary, slots binary, payload binary"
+_COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
+_SHARDS_PER_GROUP = 32
 
 
 def _mix(keys: np.ndarray, seed) -> np.ndarray:
@@ -102,24 +105,43 @@ def look_up(keys: np.ndarray, seeds: bytes, slots: bytes, payload: bytes
             zip(held.tolist(), found["start"].tolist(), found["size"].tolist())]
 
 
-def write_store(ids: DataFrame, path: str, key_col: str = "doc_id", ids_col: str = "ids") -> None:
+def write_store(rows: DataFrame, path: str, key_col: str = "doc_id", ids_col: str = "ids",
+                encoder: Callable[[], Callable[[list], list[bytes]]] | None = None) -> None:
     """Write a store from integer keys and binary ids (null ids: none).
 
-    Rows without a key can't be found again and are left out. Of rows that repeat a key,
-    the one with the smallest ids, compared as bytes, is stored.
+    With an ``encoder``, ``ids_col`` holds what is to be encoded. Each task calls ``encoder``
+    once, for a function that turns a list of values, nulls included, into their ids.
+
+    Files follow one another in ascending key order, and so do the rows in them. Rows
+    without a key can't be found again and are left out. Of rows that repeat a key, the one
+    with the smallest ids, compared as bytes, is stored.
     """
 
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["key", "ids"]).drop_duplicates("key")
-        row = build_shard(int(group["shard"].iloc[0]), group["key"].to_numpy(np.int64),
-                          group["ids"].tolist())
-        return pd.DataFrame([row], columns=[f.split()[0] for f in SCHEMA.split(", ")])
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = encoder() if encoder else lambda values: [v or b"" for v in values]
+        shard, held = None, {}
+
+        def row() -> pd.DataFrame:
+            return pd.DataFrame([build_shard(shard, np.array(list(held), np.int64), list(held.values()))],
+                                columns=_COLUMNS)
 
-    (ids.where(F.col(key_col).isNotNull())
+        for batch in batches:
+            for s, key, ids in zip(batch["shard"].tolist(), batch["key"].tolist(), encode(batch["value"].tolist())):
+                if s != shard:
+                    if held:
+                        yield row()
+                    shard, held = s, {}
+                held[key] = min(held.get(key, ids), ids)
+        if held:
+            yield row()
+
+    (rows.where(F.col(key_col).isNotNull())
      .select(F.floor(F.col(key_col) / KEYS_PER_SHARD).alias("shard"),
-             F.col(key_col).cast("long").alias("key"),
-             F.coalesce(F.col(ids_col), F.lit(b"")).alias("ids"))
-     .groupBy("shard").applyInPandas(build, SCHEMA).write.parquet(path))
+             F.col(key_col).cast("long").alias("key"), F.col(ids_col).alias("value"))
+     .repartitionByRange("shard").sortWithinPartitions("shard", "key")
+     .mapInPandas(build, SCHEMA)
+     # A reader holds a whole row group at once.
+     .write.option("parquet.block.row.count.limit", _SHARDS_PER_GROUP).parquet(path))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -148,10 +170,15 @@ def with_starts(documents: DataFrame, path: str) -> DataFrame:
 
 
 def fetch(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
-    """(key, ids) for the wanted keys that the store holds; only their shards are read through."""
+    """(key, ids) for the wanted keys that the store holds.
+
+    The scan skips files and row groups outside the wanted shards, as shards are stored in order.
+    """
     wanted = (keys.where(F.col(key_col).isNotNull()).select(F.col(key_col).cast("long").alias("key"))
               .distinct().groupBy(F.floor(F.col("key") / KEYS_PER_SHARD).alias("shard"))
               .agg(F.collect_list("key").alias("wanted")))
+    first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
+    store = spark.read.schema(SCHEMA).parquet(path).where(F.col("shard").between(first, last))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,40 +188,36 @@ def fetch(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_i
                 yield pd.DataFrame([(k, f[2]) for k, f in zip(wanted.tolist(), found) if f],
                                    columns=["key", "ids"])
 
-    return (spark.read.schema(SCHEMA).parquet(path).join(wanted, "shard")
+    return (store.join(wanted, "shard")
             .select("wanted", "seeds", "slots", "payload").mapInPandas(read, "key long, ids binary"))
 
 
 @lru_cache(maxsize=1)
 def _library_memory(content: str) -> WordMemory:
+    # Spark's tasks are parallel already; threads within them only cost more.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
 
     def encode_words(words: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    return WordMemory(encode_words)
+    return WordMemory(encode_words, most=300_000)
 
 
-def token_bytes(text: Column, content: str, end_id: int) -> Column:
-    """Column of a text's ids from the ``tokenizers`` library, and ``end_id`` after them."""
+def library_encoder(content: str, end_id: int) -> Callable[[list[str | None]], list[bytes]]:
+    """A function from texts to their ids by the ``tokenizers`` library, with ``end_id`` after each."""
     end = end_id.to_bytes(4, "little")
-
-    @F.pandas_udf("binary")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memory = _library_memory(content)
-        for texts in batches:
-            yield pd.Series([ids + end for ids in memory.encode(texts.tolist())], dtype=object)
-
-    return of(text)
+    memory = _library_memory(content)
+    return lambda texts: [ids + end for ids in memory.encode(texts)]
 
 
 @job
 def run_token_store(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into a store, and report each document as read back from it."""
     path = run_dir(spark, "token_store")
-    docs = read_table(spark, root, "documents")
-    write_store(docs.select("doc_id", token_bytes(F.col("text"), vocabulary(), 1).alias("ids")), path)
+    write_store(read_table(spark, root, "documents"), path, ids_col="text",
+                encoder=partial(library_encoder, vocabulary(), 1))
     found = read_store(spark, path).select("shard", F.col("key").alias("doc_id"), "local",
                                            F.col("n_ids").alias("n_tokens"),
                                            F.crc32("ids").alias("ids_crc32"))
