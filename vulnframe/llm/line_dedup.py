@@ -18,6 +18,9 @@ All work is done by SQL functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Up to this many 64-bit hashes are sent to all tasks.
 _SENT_HASHES = 1_000_000
+#: Up to this many places of lines, of four bytes each, are sent to all tasks.
+_SENT_PLACES = 8_000_000
 #: A token's rarity is the number of tokens in its class, one of so many by hash. Frequent
 #: tokens stand out, and the counts fit into every task however many tokens there are.
 _CLASSES = 1 << 16
@@ -36,7 +41,10 @@ _CLASSES = 1 << 16
 
 def _words(line: Column) -> Column:
     """Lower-case words between white space."""
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+    lower = F.lower(line)
+    other_space = reduce(or_, [F.contains(line, F.lit(c)) for c in "\t\n\x0b\f\r"])
+    # A single space needs no regular expression, which is several times faster.
+    return F.array_remove(F.when(other_space, F.split(lower, r"\s+")).otherwise(F.split(lower, " ")), "")
 
 
 def _tokens(words: Column) -> Column:
@@ -144,12 +152,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .where("first < last").select("line", "first"))
     near = _later_matches(texts, lines).select("line", F.lit(True).alias("near"))
     decided = repeated.join(near, "line", "full")
-    gone = (places.join(decided, "line").where("near OR place > first")
-            .groupBy(F.col("place.doc").alias("_doc")).agg(F.collect_set("place.at").alias("_gone")))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    fields = [F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col
-              else F.col(c) for c in docs.columns]
-    return docs.withColumn("_doc", key).join(gone, "_doc", "left").select(*fields)
+    gone = stored(places.join(decided, "line").where("near OR place > first")
+                  .groupBy(F.col("place.doc").alias("doc"))
+                  .agg(F.collect_set("place.at").alias("gone")), "lines_to_go")
+    if gone.agg(F.coalesce(F.sum(F.size("gone") + 4), F.lit(0))).first()[0] <= _SENT_PLACES:
+        gone = F.broadcast(gone)  # so that no text is shuffled
+    rows = docs.select(key.alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left")
+    text = F.col("row")[text_col]
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    return rows.select(*[F.when(F.col("gone").isNull(), text).otherwise(kept).alias(c) if c == text_col
+                         else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 @job
