@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import link_components
 from ..session import cut_lineage, job
-from .common import read_table
+from .common import read_table, stored
 
 N_REFERENCES = 16
 _BLOCK = 1 << 16
@@ -123,14 +123,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
 
 
-def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose component has a smaller id.
+def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One row of each component of ``docs``, all columns: one with the smallest id.
 
-    Rows without an id are kept.
+    This also holds for rows that repeat an id. Rows without an id are kept.
     """
-    later = (near_duplicates(docs, id_col, text_col).where(F.col(id_col) > F.col("component_id"))
-             .select(F.col(id_col).alias("_later")).distinct())
-    return docs.join(later, docs[id_col] == later["_later"], "left_anti")
+    found = stored(near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
+                   .where(F.col(id_col).isNotNull())
+                   .select(F.col(id_col).alias("id"), "fp", "component_id"), "near_duplicates")
+    ids = stored(found.groupBy("id").agg(F.count("fp").alias("n"), F.min("component_id").alias("first"))
+                 .where("n > 1 OR id > first"), "near_duplicate_ids")
+    single = docs.join(ids.select(F.col("id").alias("_other")), docs[id_col] == F.col("_other"), "left_anti")
+    # Rows that repeat an id are told apart by their fingerprints.
+    row = docs.select(F.struct("*").alias("row"))
+    repeated = (row.join(ids.where("n > 1"), F.col("row")[id_col] == F.col("id"), "left_semi")
+                .select("row", F.col("row")[id_col].alias("id"),
+                        fingerprints(F.col("row")[text_col], shingle_words).alias("fp"))
+                .join(found.where("id = component_id").distinct(), ["id", "fp"])
+                .dropDuplicates(["component_id"]).select("row.*"))
+    return single.unionAll(repeated)
 
 
 @job
