@@ -50,6 +50,28 @@ def test_simhash_groups_odd_rows(spark):
     assert simhash.keep_one_each(table(spark, ODD)).columns == table(spark, []).columns
 
 
+def test_one_row_of_each_group_stays_with_repeated_rows(spark):
+    a, b = prose(random.Random(21)), prose(random.Random(22))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, a), (4, b), (None, b), (5, "alone"), (6, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, 0, 0, 0) for i, t in rows],
+                                 "doc_id long, text string, fp int, id int, component_id int")
+    got = simhash.keep_one_each(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == sorted(
+        [(1, a), (3, b), (0, b), (5, "alone"), (6, "")])
+
+
+def test_lines_with_clashing_columns_and_spaces(spark):
+    line = "one two three four five six"
+    rows = [(1, line), (2, line.replace(" ", "\t").upper() + "\nnew words"), (3, f"  {line.replace(' ', '  ')}\r")]
+    docs = spark.createDataFrame([(i, t, 1, 2, 3, 4) for i, t in rows],
+                                 "doc_id long, text string, _doc int, _gone int, gone int, row int")
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.gone, r.row) for r in got.collect()) == [
+        (1, line, 3, 4), (2, "new words", 3, 4), (3, "", 3, 4)]
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(2)
     lines = [prose(rng, n).split() for n in (5, 8, 30, 60, 60)]
@@ -241,6 +263,18 @@ def test_short_and_long_items_are_found_in_other_text(spark):
     assert [decontaminate.find_leaks(t, index) for t in texts] == [[i] for i in range(len(items))]
 
 
+def test_large_benchmarks_are_searched_in_parts(spark):
+    rng = random.Random(17)
+    items = [prose(rng, 20) for _ in range(30)]
+    texts = [prose(rng, 50) for _ in range(4)] + [f"{prose(rng, 30)} {items[i]} {items[29 - i]}" for i in range(5)]
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
+    docs = table(spark, [*texts, None])
+    got = decontaminate.leaked_documents(docs, benchmark, max_items=20).collect()
+    assert {r.doc_id: r.item_ids for r in got} == {4 + i: [i, 29 - i] for i in range(5)}
+    kept = decontaminate.drop_leaks(docs, benchmark, max_items=20)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 9] and kept.columns == docs.columns
+
+
 def test_byte_predictions_sum_to_one_and_learn():
     rng = random.Random(8)
     text = lm_scoring.normal_bytes(prose(rng, 500))
