@@ -131,7 +131,7 @@ def test_token_store_round_trip(spark, scratch):
 
 def test_token_store_encodes_texts_and_ascends(spark, scratch):
     rng = random.Random(14)
-    texts = [*ODD, *(prose(rng) for _ in range(1500))]
+    texts = [*ODD, "It's a Test, isn't it? No: K9; end!! don't. s 'tis", *(prose(rng) for _ in range(1500))]
     content = bpe.vocabulary()
     token_store.write_store(table(spark, texts), f"{scratch}/s", ids_col="text",
                             encoder=partial(token_store.library_encoder, content, 1))

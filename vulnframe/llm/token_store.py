@@ -9,7 +9,9 @@ keys of the shard from others. Access by key takes one arithmetic step to the sh
 one hash to the slot, however large the store is.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -31,6 +33,8 @@ _SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("size", "<u4")])
 SCHEMA = "shard long, n_ids long, keys binary, seeds binary, slots binary, payload binary"
 _COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
 _SHARDS_PER_GROUP = 32
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_MARKS}]?)")
 
 
 def _mix(keys: np.ndarray, seed) -> np.ndarray:
@@ -192,16 +196,47 @@ def fetch(spark: SparkSession, path: str, keys: DataFrame, key_col: str = "doc_i
             .select("wanted", "seeds", "slots", "payload").mapInPandas(read, "key long, ids binary"))
 
 
+def _splits_off_marks(content: str) -> bool:
+    """Whether a vocabulary lower-cases words and encodes their letters and marks apart."""
+    spec = json.loads(content)
+    steps = [[s["type"] for s in (spec[part] or {}).get(key, [])]
+             for part, key in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    return steps == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] and not spec["post_processor"]
+
+
 @lru_cache(maxsize=1)
 def _library_memory(content: str) -> WordMemory:
+    """The ``tokenizers`` library's ids for words.
+
+    Words of plain letters, with or without a mark at the end, go to the library's model at
+    once; they need no normalisation but lower case. All others take its whole way.
+    """
     # Spark's tasks are parallel already; threads within them only cost more.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
+    model = tokenizer.model
 
-    def encode_words(words: list[str]) -> list[bytes]:
+    def whole_way(words: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    if not _splits_off_marks(content):
+        return WordMemory(whole_way, most=300_000)
+    marks = dict(zip(_MARKS, whole_way(list(_MARKS)))) | {"": b""}
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        found: dict[str, bytes] = {}
+        letters: dict[str, bytes] = {}
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                stem = plain[1].lower()
+                if stem not in letters:
+                    letters[stem] = np.array([t.id for t in model.tokenize(stem)], "<u4").tobytes()
+                found[word] = letters[stem] + marks[plain[2]]
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, whole_way(rest)))
+        return [found[w] for w in words]
+
     return WordMemory(encode_words, most=300_000)
 
 
