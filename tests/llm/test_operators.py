@@ -5,6 +5,7 @@ All texts are made up for the tests: chat turns with control strings, insults an
 
 import glob
 import hashlib
+import math
 import random
 import zlib
 from functools import partial
@@ -12,6 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vulnframe.llm import (bpe, chat, decontaminate, language_id, line_dedup, lm_scoring, simhash,
@@ -275,22 +277,82 @@ def test_large_benchmarks_are_searched_in_parts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 9] and kept.columns == docs.columns
 
 
-def test_byte_predictions_sum_to_one_and_learn():
-    rng = random.Random(8)
-    text = lm_scoring.normal_bytes(prose(rng, 500))
-    keys, n = np.unique(np.concatenate(list(lm_scoring.grams(text))), return_counts=True)
-    tree = lm_scoring.ContextTree.fit(keys, n)
-    for context in (0, int(keys[0] >> 8), int(keys[-1] >> 8)):
-        assert 10 ** tree.predict(context << 8 | np.arange(256)) @ np.ones(256) == pytest.approx(1)
-    score = lm_scoring.Scorer(tree)
-    assert score(text[:600]) > score(bytes(reversed(range(65, 125))) * 10)
+def brute_force_context_tree(texts):
+    """log10 probability of a whole text, from every context's counts by the definition."""
+    depth, counts = lm_scoring.DEPTH, {}
+
+    def steps(text):
+        data = lm_scoring.END * depth + lm_scoring.normal_bytes(text) + lm_scoring.END
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            for b in range(8):
+                yield data[i - depth:i], bits[:b], int(bits[b])
+
+    for text in texts:
+        for context, bits, bit in steps(text):
+            for d in range(depth + 1):
+                counts.setdefault((context[depth - d:], bits), [0, 0])[bit] += 1
+    own, below = {}, {}
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        zero, one = counts[node]
+        own[node] = sum(math.log((k + 0.5) / (k + 1 + n)) for n, m in ((0, zero), (zero, one)) for k in range(m))
+        mixed = own[node]
+        if len(node[0]) < depth:
+            mixed = math.log(math.exp(own[node]) / 2 + math.exp(below[node]) / 2)
+        if node[0]:
+            shorter = node[0][1:], node[1]
+            below[shorter] = below.get(shorter, 0) + mixed
+
+    def log(text):
+        total = 0
+        for context, bits, bit in steps(text):
+            p, left, plain = 0, 1, 0.5
+            for d in range(depth + 1):
+                node = context[depth - d:], bits
+                if node not in counts:
+                    break
+                if d:
+                    p, left = p + left * share * plain, left * (1 - share)
+                zero, one = counts[node]
+                plain = (one + 0.5) / (zero + one + 1)
+                share = 1 / (1 + math.exp(below[node] - own[node])) if d < depth else 1
+            p += left * plain
+            total += math.log10(p if bit else 1 - p)
+        return total
+
+    return log
+
+
+def test_text_scores_match_brute_force(spark):
+    learned = ["abra cadabra abra", "Abra! é", None, "cab"]
+    texts = [*learned, "abracadabra", "", "zebra \x00", "日本 abra"]
+    want = brute_force_context_tree(learned)
+    for most in (1, 5, 1000):
+        got = lm_scoring.score(table(spark, texts), F.col("doc_id") < 4, frequent_runs=most).collect()
+        assert {r.doc_id: r.score for r in got} == pytest.approx({i: want(t) for i, t in enumerate(texts)})
+
+
+def test_byte_predictions_sum_to_one():
+    text = lm_scoring.normal_bytes(prose(random.Random(8), 500))
+    seen, n = np.unique(np.concatenate(list(lm_scoring.grams(text))), return_counts=True)
+    contexts = np.array([0, seen[0] >> 8, seen[-1] >> 8])
+    keys = np.union1d(seen, (contexts[:, None] << 8 | np.arange(256)).ravel())
+    counts = np.zeros(len(keys), int)
+    counts[np.searchsorted(keys, seen)] = n
+    parts = lm_scoring.weigh(keys, counts).groupby("place").sum().reindex(range(1 << 16), fill_value=0)
+    logs = lm_scoring.weigh(keys, counts, lm_scoring.Top(*parts.to_numpy(float).T))
+    for context in contexts:
+        assert (10 ** logs[keys >> 8 == context]).sum() == pytest.approx(1)
 
 
 def test_word_baseline_counts_all_words(spark):
     docs = table(spark, [*ODD, "one two two"])
-    got = {r.doc_id: r for r in lm_scoring.score(docs, docs, frequent_words=2).collect()}
+    got = {r.doc_id: r for r in lm_scoring.score(docs, frequent_words=2).collect()}
     assert len(got) == 10 and all(r.n_known == r.n_tokens for r in got.values())
     assert got[9].train_tokens == sum(len((t or "").encode().split()) + 1 for t in [*ODD, "one two two"])
+    assert lm_scoring.score(table(spark, [])).count() == 0
+    untaught = lm_scoring.score(table(spark, ["ab", None]), F.lit(None).cast("boolean")).collect()
+    assert [r.bits_per_byte for r in untaught] == pytest.approx([8, 8]) and untaught[0].n_known == 0
 
 
 def test_near_copies_match_brute_force(spark):
