@@ -179,14 +179,14 @@ def run_logs(runs: DataFrame) -> DataFrame:
 
 
 class Frequent:
-    """Logs of frequent runs in a hash table with one place each; a run without a place is unknown."""
+    """Logs of frequent runs in a hash table; of runs with the same place, all but one are unknown."""
 
     def __init__(self, keys: np.ndarray, logs: np.ndarray):
         self.bits = max(8, int(4 * len(keys)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.logs = np.zeros(1 << self.bits)
-        at = self._place(keys[::-1])  # the most frequent one comes last and keeps the place
-        self.keys[at], self.logs[at] = keys[::-1], logs[::-1]
+        at = self._place(keys)
+        self.keys[at], self.logs[at] = keys, logs
 
     def _place(self, gram: np.ndarray) -> np.ndarray:
         return (gram * np.int64(0x1E3779B97F4A7C15) >> np.int64(64 - self.bits)) & ((1 << self.bits) - 1)
@@ -262,6 +262,18 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows with the highest ``n``, ``most`` at most; rows with about the same ``n`` go in or out together."""
+    level = F.floor(F.log2(F.col("n")) * 64)
+    least, size = math.inf, 0
+    for row in counts.where("n > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        size += row["count"]
+        if size > most:
+            break
+        least = row.level
+    return counts.where((F.col("n") > 0) & (level >= F.lit(least)))
+
+
 def score(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
           frequent_runs: int = 2_000_000, frequent_words: int = 100_000) -> DataFrame:
     """Score every row of ``docs`` with a model learned from those where ``learn`` holds (unset: all).
@@ -280,8 +292,8 @@ def score(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id",
     total = n_words + n_texts
     distinct = n_distinct + (n_texts > 0)
     runs = stored(run_logs(counts.where("kind = 1")), "lm_runs")
-    top = runs.orderBy(F.desc("n"), "key").limit(frequent_runs).select("key", "log").toPandas()
-    often = words.orderBy(F.desc("n"), "key").limit(frequent_words).select("key", "n").toPandas()
+    top = most_frequent(runs, frequent_runs).select("key", "log").toPandas()
+    often = most_frequent(words, frequent_words).select("key", "n").toPandas()
     often = dict(zip(often["key"].tolist(), np.log10(often["n"].to_numpy(float) + 1).tolist()))
     model = docs.sparkSession.sparkContext.broadcast(
         (top["key"].to_numpy(np.int64), top["log"].to_numpy(float), often))
