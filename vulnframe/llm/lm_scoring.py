@@ -1,12 +1,12 @@
 """Language-model scores by context-tree weighting.
 
 The model predicts a text byte by byte and each byte bit by bit. Every context (the last
-zero to six bytes) and every beginning of a byte has a node with counts of the bits that
+zero to five bytes) and every beginning of a byte has a node with counts of the bits that
 came next in training. A node's own estimate is Krichevsky-Trofimov's; context-tree
 weighting mixes it with those of all longer contexts, by how well each of them would have
 coded the training data. Texts end with a byte that no UTF-8 text holds.
 
-The tree covers every run of seven bytes in the corpus, so it grows with the corpus, and no
+The tree covers every run of six bytes in the corpus, so it grows with the corpus, and no
 task holds it whole. Spark counts the runs and groups them by the two newest bytes of their
 context; below these, a group is a tree of its own. A first pass over the groups brings the
 weights of the two top levels together (65,536 nodes at most), a second one gives each run
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..session import job
 from .common import read_table, remainder, stored
 
-DEPTH = 6
+DEPTH = 5
 END = b"\xff"
 _PIECE = 1 << 20
 _TOP = 1 << 16
@@ -41,7 +41,7 @@ def normal_bytes(text: str | None) -> bytes:
 
 
 def grams(data: bytes) -> Iterator[np.ndarray]:
-    """For each byte and the end: the six bytes before it, newest highest, then the byte itself."""
+    """For each byte and the end: the five bytes before it, newest highest, then the byte itself."""
     padded = np.frombuffer(END * DEPTH + data + END, np.uint8)
     for at in range(0, len(data) + 1, _PIECE):
         own = padded[at:at + _PIECE + DEPTH].astype(np.int64)
@@ -275,7 +275,7 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def score(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-          frequent_runs: int = 2_000_000, frequent_words: int = 100_000) -> DataFrame:
+          frequent_runs: int = 500_000, frequent_words: int = 100_000) -> DataFrame:
     """Score every row of ``docs`` with a model learned from those where ``learn`` holds (unset: all).
 
     Returns (id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte). Null
