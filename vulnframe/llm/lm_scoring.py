@@ -179,27 +179,35 @@ def run_logs(runs: DataFrame) -> DataFrame:
 
 
 class Frequent:
-    """Logs of frequent runs in a hash table; of runs with the same place, all but one are unknown."""
+    """Logs of frequent runs in a hash table; runs that lose their place to another are in a next one."""
 
     def __init__(self, keys: np.ndarray, logs: np.ndarray):
-        self.bits = max(8, int(4 * len(keys)).bit_length())
+        self.bits = max(8, int(2 * len(keys)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.logs = np.zeros(1 << self.bits)
         at = self._place(keys)
-        self.keys[at], self.logs[at] = keys, logs
+        self.keys[at] = keys
+        kept = self.keys[at] == keys
+        self.logs[at[kept]] = logs[kept]
+        self.next = None if kept.all() else Frequent(keys[~kept], logs[~kept])
 
     def _place(self, gram: np.ndarray) -> np.ndarray:
         return (gram * np.int64(0x1E3779B97F4A7C15) >> np.int64(64 - self.bits)) & ((1 << self.bits) - 1)
 
-    def __call__(self, data: bytes) -> tuple[float, np.ndarray]:
+    def find(self, gram: np.ndarray) -> tuple[float, np.ndarray]:
         """Sum of the known runs' logs, and the runs that are unknown."""
-        total, unknown = 0.0, []
-        for gram in grams(data):
-            at = self._place(gram)
-            known = self.keys[at] == gram
-            total += float(self.logs[at[known]].sum())
-            unknown.append(gram[~known])
-        return total, np.concatenate(unknown)
+        at = self._place(gram)
+        known = self.keys[at] == gram
+        total, unknown = float(self.logs[at[known]].sum()), gram[~known]
+        if self.next and len(unknown):
+            more, unknown = self.next.find(unknown)
+            total += more
+        return total, unknown
+
+    def __call__(self, data: bytes) -> tuple[float, np.ndarray]:
+        """The same for all runs of a text."""
+        logs, unknown = zip(*map(self.find, grams(data)))
+        return math.fsum(logs), np.concatenate(unknown)
 
 
 def _token_hash(token: bytes) -> int:
