@@ -28,6 +28,8 @@ CASES = {
     "reference_host_counts": (profiles.run_reference_host_counts,
                               profiles.REFERENCE_HOST_COUNTS_SQL),
     "severity_by_year": (profiles.run_severity_by_year, profiles.SEVERITY_BY_YEAR_SQL),
+    "severity_trend_by_source": (profiles.run_severity_trend_by_source,
+                                 profiles.SEVERITY_TREND_BY_SOURCE_SQL),
     "attack_vector_by_severity": (profiles.run_attack_vector_by_severity,
                                   profiles.ATTACK_VECTOR_BY_SEVERITY_SQL),
     "product_cve_counts": (profiles.run_product_cve_counts, profiles.PRODUCT_CVE_COUNTS_SQL),

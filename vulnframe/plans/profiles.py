@@ -156,6 +156,41 @@ FROM c GROUP BY 1, 2
 """
 
 
+def severity_trend_by_source(cves: DataFrame, impact: DataFrame) -> DataFrame:
+    """Monthly severity mix of each assigning authority, and its share of each severity.
+
+    ``source_share`` is the severity's part of what the authority published in the UTC month;
+    ``severity_share`` is the authority's part of all CVEs of that month and severity. CVEs
+    without a severity are not counted. The shares are taken over the counts, not over CVEs.
+    """
+    counts = (cves.select(F.col("id").alias("cve_id"), "source_identifier",
+                          F.date_format("published_at", "yyyy-MM").alias("month"))
+              .join(rated_severity(impact), "cve_id")
+              .groupBy("month", "source_identifier", "severity").agg(F.count(F.lit(1)).alias("n_cves")))
+
+    def share(*of: str) -> Column:
+        return F.col("n_cves") / F.sum("n_cves").over(Window.partitionBy(*of))
+
+    return counts.select("month", "source_identifier", "severity", "n_cves",
+                         share("month", "source_identifier").alias("source_share"),
+                         share("month", "severity").alias("severity_share"))
+
+
+SEVERITY_TREND_BY_SOURCE_SQL = """
+WITH rated AS (
+  SELECT cve_id, arg_max(base_severity, version) AS severity
+  FROM cve_impact WHERE base_severity IS NOT NULL GROUP BY 1),
+counts AS (
+  SELECT strftime(c.published_at AT TIME ZONE 'UTC', '%Y-%m') AS month, c.source_identifier,
+         r.severity, count(*) AS n_cves
+  FROM cves c JOIN rated r ON r.cve_id = c.id GROUP BY ALL)
+SELECT month, source_identifier, severity, n_cves,
+       n_cves / sum(n_cves) OVER (PARTITION BY month, source_identifier) AS source_share,
+       n_cves / sum(n_cves) OVER (PARTITION BY month, severity) AS severity_share
+FROM counts
+"""
+
+
 def attack_vector_by_severity(impact: DataFrame) -> DataFrame:
     """Cross-tab of newest-version attack vector and severity (no fallback)."""
     newest = newest_version(impact, ["version", "access_vector", "base_severity"])
@@ -451,6 +486,12 @@ def run_severity_by_year(spark: SparkSession, root: str) -> DataFrame:
     return severity_by_year(read_table(spark, root, "cves"), read_table(spark, root, "cve_impact"))
 
 
+@job
+def run_severity_trend_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly severity mix per assigning authority."""
+    return severity_trend_by_source(read_table(spark, root, "cves"), read_table(spark, root, "cve_impact"))
+
+
 @job
 def run_attack_vector_by_severity(spark: SparkSession, root: str) -> DataFrame:
     """Newest-version attack vector against severity."""
