@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import sf
-from vulnframe.plans import profiles, reports, usage
+from vulnframe.plans import mentions, profiles, reports, usage
 
 CASES = {
     "cve_lookup": (reports.run_cve_lookup, reports.CVE_LOOKUP_SQL),
@@ -28,6 +28,8 @@ CASES = {
     "reference_host_counts": (profiles.run_reference_host_counts,
                               profiles.REFERENCE_HOST_COUNTS_SQL),
     "severity_by_year": (profiles.run_severity_by_year, profiles.SEVERITY_BY_YEAR_SQL),
+    "name_unlisted_products": (mentions.run_name_unlisted_products,
+                               mentions.NAME_UNLISTED_PRODUCTS_SQL),
     "severity_trend_by_source": (profiles.run_severity_trend_by_source,
                                  profiles.SEVERITY_TREND_BY_SOURCE_SQL),
     "attack_vector_by_severity": (profiles.run_attack_vector_by_severity,
