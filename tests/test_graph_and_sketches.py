@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf
 from vulnframe.functions.cpe import has_product, report_product, report_vendor
-from vulnframe.operators import graph, sketches
+from vulnframe.operators import graph, similarity, sketches
 from vulnframe.operators.graph import bipartite_components
 from vulnframe.plans import graphs, profiles
 from vulnframe.session import cut_lineage
@@ -163,3 +163,15 @@ def test_similar_texts_share_a_group_as_by_brute_force(spark):
     got = {r.cve_id: (r.group_id, r.n_members, pytest.approx(r.similarity), r.exact_copy)
            for r in graphs.near_duplicate_descriptions(desc).collect()}
     assert got == want and len(want) > 40
+
+
+def test_sets_with_common_sentences_are_not_compared_pair_by_pair(spark):
+    # 125 sets of three "sentences" each; any two share two of them at most, which is far from a match.
+    rng = random.Random(21)
+    sentences = [[rng.getrandbits(64) - (1 << 63) for _ in range(15)] for _ in range(15)]
+    rows = [(f"{a}{b}{c}", sentences[a] + sentences[5 + b] + sentences[10 + c])
+            for a in range(5) for b in range(5) for c in range(5)]
+    rows.append(("copy", rows[0][1][:-1]))
+    parts = similarity._parts(spark.createDataFrame(rows, "id string, tokens array<long>"), 0.8)
+    found = similarity._candidates(parts, parts, 0.8, "a.id < b.id").collect()
+    assert ("000", "copy") in [tuple(r) for r in found] and len(found) < 10
