@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from conftest import sf
 from vulnframe.plans import ingest, loads
 from vulnframe.sources import feed as pages
-from vulnframe.sources.tables import read_stored, read_table
+from vulnframe.sources.tables import TableStore, read_stored, read_table
 from vulnframe.streaming import feed as feed_stream
 from vulnframe.streaming import requests as request_stream
 from vulnframe.plans.usage import route_family
@@ -84,3 +84,12 @@ def test_request_streams_equal_batch(spark, scratch):
                         route_family(F.col("route")).alias("route_family"))
             .agg(F.countDistinct("request_id").alias("n_requests")))
     assert sorted(counts.collect()) == sorted(want.collect())
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    req = read_table(spark, sf("sf0.001"), "api_requests")
+    landing = f"{scratch}/req"
+    land(req, landing, 4, ["request_id"])
+    out = request_stream.deliver_requests(spark, landing, f"{scratch}/sink", f"{scratch}/c", files_per_batch=None)
+    assert out.count() == req.select("request_id").distinct().count()
+    assert TableStore(spark, f"{scratch}/sink").commits().count() == 1

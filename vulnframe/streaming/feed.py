@@ -125,7 +125,7 @@ def resolve(snapshot: DataFrame, added: DataFrame, keys: list[str], values: list
 
 
 def stream_load(spark: SparkSession, source: str, snapshot: dict[str, DataFrame],
-                store_root: str, checkpoint: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
+                store_root: str, checkpoint: str, files_per_batch: int | None = 1) -> dict[str, DataFrame]:
     """Run the incremental load over every file available under ``source``.
 
     Returns the five current tables (business and audit columns). Re-running
@@ -198,7 +198,7 @@ class LandingTracker:
 
 
 def track_landings(spark: SparkSession, source: str, root: str, checkpoint: str,
-                   files_per_batch: int = 1) -> dict[str, DataFrame]:
+                   files_per_batch: int | None = 1) -> dict[str, DataFrame]:
     tracker = LandingTracker(spark, root)
     q = (table_stream(spark, source, FEED_FILES, files_per_batch)
          .writeStream.foreachBatch(tracker)
@@ -266,7 +266,7 @@ class AlertKeeper:
 
 
 def keep_alerts(spark: SparkSession, source: str, root: str, checkpoint: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = 1) -> DataFrame:
     keeper = AlertKeeper(spark, root)
     q = (table_stream(spark, source, FEED_FILES, files_per_batch)
          .writeStream.foreachBatch(keeper)

@@ -52,7 +52,7 @@ class Delivery:
 
 
 def _deliver(spark: SparkSession, source: str, root: str, checkpoint: str,
-             files_per_batch: int) -> TableStore:
+             files_per_batch: int | None) -> TableStore:
     delivery = Delivery(spark, root)
     q = (table_stream(spark, source, API_REQUESTS, files_per_batch)
          .writeStream.foreachBatch(delivery).option("checkpointLocation", checkpoint)
@@ -62,13 +62,13 @@ def _deliver(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 
 def deliver_requests(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = 1) -> DataFrame:
     """Every distinct request of the log once, whatever order its files come in."""
     return _deliver(spark, source, root, checkpoint, files_per_batch).all_versions("requests")
 
 
 def hourly_request_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = 1) -> DataFrame:
     """Distinct requests per UTC hour and route family, from the log as a stream."""
     counts = _deliver(spark, source, root, checkpoint, files_per_batch).all_versions("counts")
     return counts.groupBy("window_start", "route_family").agg(F.sum("n_requests").alias("n_requests"))
@@ -79,7 +79,7 @@ def run_stream_dedup_requests(spark: SparkSession, root: str, work: str | None =
     """Every logged request exactly once, delivered through a streaming sink."""
     work = work or run_dir(spark, "stream_requests")
     return deliver_requests(spark, f"{root}/api_requests.parquet", f"{work}/sink",
-                            f"{work}/checkpoint")
+                            f"{work}/checkpoint", files_per_batch=None)
 
 
 @job

@@ -20,9 +20,16 @@ def stream_path(path: str) -> str:
     return f"{head}/{{{name}}}" if head else f"{{{name}}}"
 
 
+#: Size of the files that a micro-batch takes where their number isn't given.
+BATCH_BYTES = 128 << 20
+
+
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(path)))
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch.
+
+    With None, a micro-batch takes files up to ``BATCH_BYTES``, and one file at least. Each
+    micro-batch has its own fixed costs, which many small files then share.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(path))
