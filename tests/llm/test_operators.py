@@ -265,6 +265,14 @@ def test_short_and_long_items_are_found_in_other_text(spark):
     assert [decontaminate.find_leaks(t, index) for t in texts] == [[i] for i in range(len(items))]
 
 
+def test_latent_space_follows_every_document(spark):
+    benchmark = spark.createDataFrame([(0, "red green blue black"), (1, "white pink grey brown")], "item_id long, text string")
+    # Both sets of texts hold each word in one document, but other words together.
+    fitted = [decontaminate.fit_index(table(spark, ["other"] * 20_000 + pair), benchmark).basis
+              for pair in (["red white", "green pink"], ["red pink", "green white"])]
+    assert not np.array_equal(*fitted)
+
+
 def test_large_benchmarks_are_searched_in_parts(spark):
     rng = random.Random(17)
     items = [prose(rng, 20) for _ in range(30)]

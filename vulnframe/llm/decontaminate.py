@@ -6,8 +6,7 @@ Documents are searched for passages that repeat a benchmark item, also in other
    benchmark; the document frequencies cover all documents. Their lengths follow those of
    the items. Items longer than the longest passage are cut into several parts.
 2. A randomised singular value decomposition of the passage matrix gives a small latent
-   space. The sums over passages are made in the tasks and added up by Spark. As this only
-   fits the index, it reads a sample of at most about ``fit_documents`` documents.
+   space. The sums over the passages of all documents are made in the tasks and added up by Spark.
 3. Every passage of every document is compared with every item, or part of one, by cosine in that space.
    Both are measured inside it, so a copy is as near to its item in a large benchmark, which
    does not fit into the space as a whole, as in a small one. Words outside the benchmark
@@ -43,6 +42,8 @@ WINDOWS = (6, 12, 24, 48)
 DIMENSIONS = 256
 #: How much more an item counts than a passage when the latent space is fitted.
 _ITEM_WEIGHT = 1000
+#: Passages that are multiplied at once when the latent space is fitted.
+_FIT_PASSAGES = 128
 _PIECE_WORDS = 20_000
 #: Words outside the benchmark are counted in so many classes by hash, which fit into every task.
 _CLASSES = 1 << 16
@@ -174,8 +175,8 @@ def _document_frequencies(docs: DataFrame, vocabulary: WordIds) -> tuple[int, np
 
 
 def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-              item_text_col: str = "text", fit_documents: int = 2_000, max_items: int = 20_000) -> Index:
-    """Fit the latent space on ``docs`` and place the benchmark items in it.
+              item_text_col: str = "text", max_items: int = 20_000) -> Index:
+    """Fit the latent space on all of ``docs`` and place the benchmark items in it.
 
     Items without any word are left out. More than ``max_items`` items are refused.
     """
@@ -192,14 +193,17 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
     rng = np.random.default_rng(7)
     start = rng.standard_normal((known, DIMENSIONS + 8)).astype(np.float32) * idf[:known, None]
 
-    def product(passages: list[np.ndarray]) -> np.ndarray:
-        """A'(A start) for the matrix A of these passages, each of length one."""
-        a = np.zeros((len(passages), known), np.float32)
-        for i, ids in enumerate(passages):
-            inside = ids < known
-            a[i] = np.bincount(ids[inside], minlength=known) * idf[:known]
-            a[i] /= max(1e-9, math.sqrt(a[i] @ a[i] + (idf[ids[~inside]] ** 2).sum()))
-        return a.T @ (a @ start)
+    def add_product(passages: list[np.ndarray], total: np.ndarray, weight: float = 1) -> None:
+        """Add A'(A start) to ``total`` for the matrix A of these passages, each of length one."""
+        ids = np.concatenate([np.zeros(0, np.int64), *passages])
+        row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
+        inside = ids < known
+        words, column = np.unique(ids[inside], return_inverse=True)  # other columns of A are zero
+        a = np.bincount(row[inside] * len(words) + column, minlength=len(passages) * len(words)).reshape(
+            len(passages), len(words)) * idf[words]
+        outside = np.bincount(row[~inside], idf[ids[~inside]] ** 2, len(passages))
+        a = (a / np.maximum(np.sqrt((a ** 2).sum(axis=1) + outside), 1e-9)[:, None]).astype(np.float32)
+        total[words] += weight * (a.T @ (a @ start[words]))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, waiting = np.zeros(start.shape), []
@@ -207,16 +211,14 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
             for text in batch["text"]:
                 ids = index.word_ids(words_of(text))
                 waiting += [ids[i:i + WINDOWS[-1]] for i in range(0, len(ids), WINDOWS[-1])]
-                while len(waiting) >= 256:
-                    total += product(waiting[:256])
-                    del waiting[:256]
-        total += product(waiting)
+                if len(waiting) >= _FIT_PASSAGES:
+                    for i in range(0, len(waiting), _FIT_PASSAGES):
+                        add_product(waiting[i:i + _FIT_PASSAGES], total)
+                    waiting = []
+        add_product(waiting, total)
         held = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame({"word": held, "row": pd.Series(total[held].tolist(), dtype=object)})
 
-    share = min(1.0, fit_documents / max(1, n_docs))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
-
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         word, at = np.unique(group["word"].to_numpy(), return_inverse=True)
         total = np.zeros((len(word), start.shape[1]))
@@ -224,13 +226,13 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
         return pd.DataFrame({"word": word, "row": pd.Series(total.tolist(), dtype=object)})
 
     schema = "word long, row array<double>"
-    sums = (sample.mapInPandas(sketch, schema).groupBy(F.col("word") % 32)
+    sums = (texts.mapInPandas(sketch, schema).groupBy(F.col("word") % 32)
             .applyInPandas(add_up, schema))
     gathered = np.zeros(start.shape)
     for r in sums.collect():
         gathered[r["word"]] = r["row"]
     for i in range(0, len(items), 256):
-        gathered += _ITEM_WEIGHT * product([index.word_ids(ws) for _, ws in items[i:i + 256]])
+        add_product([index.word_ids(ws) for _, ws in items[i:i + 256]], gathered, _ITEM_WEIGHT)
     left = np.linalg.svd(gathered, full_matrices=False)[0][:, :DIMENSIONS]
     index.basis = np.vstack([left * idf[:known, None], np.zeros((1, left.shape[1]))]).astype(np.float32)
     index.vectors = _normalized(np.array(
