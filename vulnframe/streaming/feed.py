@@ -286,7 +286,7 @@ def run_stream_load(spark: SparkSession, root: str, work: str | None = None) ->
     """Stream the landed feed into the snapshot tables; return the final cves table."""
     work = work or run_dir(spark, "stream_load")
     tables = stream_load(spark, f"{root}/feed_files.parquet", read_stored(spark, root),
-                         f"{work}/store", f"{work}/checkpoint")
+                         f"{work}/store", f"{work}/checkpoint", files_per_batch=None)
     return tables["cves"]
 
 
