@@ -294,7 +294,7 @@ def run_stream_load(spark: SparkSession, root: str, work: str | None = None) ->
 def run_stream_crawl_progress(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Per-crawl landing summary kept current as page files stream in."""
     work = work or run_dir(spark, "stream_crawls")
-    views = track_landings(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint")
+    views = track_landings(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint", files_per_batch=None)
     return views[LandingTracker.SUMMARY]
 
 
@@ -302,7 +302,7 @@ def run_stream_crawl_progress(spark: SparkSession, root: str, work: str | None =
 def run_stream_page_gaps(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Missing page offsets per crawl, kept current as page files stream in."""
     work = work or run_dir(spark, "stream_gaps")
-    views = track_landings(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint")
+    views = track_landings(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint", files_per_batch=None)
     return views[LandingTracker.GAPS]
 
 
@@ -311,4 +311,4 @@ def run_stream_critical_alerts(spark: SparkSession, root: str,
                                work: str | None = None) -> DataFrame:
     """One alert per CVE, for its first occurrence rated CRITICAL in its newest version."""
     work = work or run_dir(spark, "stream_alerts")
-    return keep_alerts(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint")
+    return keep_alerts(spark, f"{root}/feed_files.parquet", work, f"{work}/checkpoint", files_per_batch=None)
