@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import feedcase
 from vulnframe.operators.normalize import feed_children, feed_records, record_occurrences
+from vulnframe.operators.upsert import split_by_keys
 from vulnframe.operators.validate import feed_violations, quarantine_records, with_violations
 from conftest import sf
 from vulnframe.plans import ingest, loads, profiles
@@ -200,3 +201,13 @@ def test_documents_are_as_stored(spark, scratch):
     fields = ["id", "published_at", "last_modified_at", "source_identifier", "vuln_status"]
     assert sorted(docs.select(*fields).collect()) == sorted(
         read_table(spark, root, "cves").select(*fields).collect())
+
+
+def test_upsert_joins_only_rows_that_the_batch_may_hold(spark):
+    rows = spark.range(20_000).selectExpr("concat('k', id) AS k", "cast(id % 7 AS decimal(3,1)) AS version")
+    batch = rows.where("k LIKE 'k1%' AND version < 3").selectExpr("k", "cast(version AS decimal(10,4)) AS version")
+    maybe, surely_not = split_by_keys(rows, batch)
+    n = batch.count()
+    assert maybe.join(batch, ["k", "version"], "left_semi").count() == n
+    assert n <= maybe.count() < 1.1 * n
+    assert maybe.count() + surely_not.count() == 20_000

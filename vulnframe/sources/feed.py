@@ -59,9 +59,11 @@ def scan_feed_pages(feed_files: DataFrame) -> DataFrame:
 
 
 def bad_landings(feed_files: DataFrame) -> DataFrame:
-    """Every landing whose body is not a valid page, with its body."""
-    return (parse_pages(landings(feed_files))
-            .where(~F.col("valid"))
+    """Every landing whose body is not a valid page, with its body.
+
+    Copies are taken out last, so that only the bodies of bad pages are shuffled.
+    """
+    return (landings(parse_pages(feed_files).where(~F.col("valid")))
             .select("path", "crawl_id", "landed_at", "body"))
 
 

@@ -106,6 +106,8 @@ class TableStore:
         folder = f"v={uuid.uuid4().hex}"
         for name, df in tables.items():
             (_sort_for_layout(name, df).write
+             .option("compression", "zstd")
+             .option("parquet.bloom.filter.adaptive.enabled", "true")
              .option("parquet.bloom.filter.enabled#id", "true")
              .option("parquet.bloom.filter.enabled#cve_id", "true")
              .parquet(f"{self.root}/{folder}/{name}.parquet"))
