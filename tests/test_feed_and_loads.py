@@ -211,3 +211,10 @@ def test_upsert_joins_only_rows_that_the_batch_may_hold(spark):
     assert maybe.join(batch, ["k", "version"], "left_semi").count() == n
     assert n <= maybe.count() < 1.1 * n
     assert maybe.count() + surely_not.count() == 20_000
+
+
+def test_planned_batches_are_written_first(spark):
+    """Spark then knows their size, and sends no large batch to all tasks."""
+    load, _ = loads._planned(spark, sf("sf0.001"), persist=False, staged=["cve_cpe"])
+    assert load.batches["cve_cpe"].inputFiles()[0].endswith(".parquet")
+    assert not load.batches["cve_cpe"].isEmpty()

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -63,15 +64,16 @@ class FeedLoad:
     def violations(self) -> DataFrame:
         return feed_violations(self.checked)
 
-    def stage(self, folder: str) -> None:
-        """Write the deduplicated batches and go on from what was written.
+    def stage(self, folder: str, names: Iterable[str] = tuple(TABLES)) -> None:
+        """Write the deduplicated batches of these tables and go on from what was written.
 
         Each upsert names its batch three times, which would compute it three times. Spark
         also knows the size of a written batch and can send a small one to all tasks.
         """
         spark = self.checked.sparkSession
-        for t, rows in self.batches.items():
-            rows.write.parquet(f"{folder}/{t}.parquet")
+        for t in names:
+            rows = self.batches[t]
+            rows.write.option("compression", "zstd").parquet(f"{folder}/{t}.parquet")
             self.batches[t] = spark.read.schema(rows.schema).parquet(f"{folder}/{t}.parquet")
         self.apply()
 
@@ -348,36 +350,41 @@ def run_load_strict(spark: SparkSession, root: str, store_root: str | None = Non
     return spark.createDataFrame([], strict_report(feed, checked_occurrences(feed)).schema)
 
 
-def _planned(spark: SparkSession, root: str, persist: bool = True) -> tuple[FeedLoad, DataFrame]:
+def _planned(spark: SparkSession, root: str, persist: bool = True,
+             staged: Iterable[str] = ()) -> tuple[FeedLoad, DataFrame]:
+    """A load of the landed feed; the batches of the ``staged`` tables are written first."""
     feed = read_table(spark, root, "feed_files")
-    return plan_feed_load(feed, read_stored(spark, root), persist=persist), feed
+    load = plan_feed_load(feed, read_stored(spark, root), persist=persist)
+    if staged:
+        load.stage(_store(spark, "planned"), staged)
+    return load, feed
 
 
 @job
 def run_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """What one load does to each table: keys before, inserted, updated, after."""
-    load, feed = _planned(spark, root)
+    load, feed = _planned(spark, root, staged=TABLES)
     return load_summary(load, feed)
 
 
 @job
 def run_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change feed of the cves headers for one load."""
-    load, _ = _planned(spark, root, persist=False)
+    load, _ = _planned(spark, root, persist=False, staged=["cves"])
     return snapshot_changes(load.snapshot["cves"], load.tables["cves"])
 
 
 @job
 def run_severity_rescored(spark: SparkSession, root: str) -> DataFrame:
     """CVEs whose rated severity changes with the load of the landed feed."""
-    load, _ = _planned(spark, root, persist=False)
+    load, _ = _planned(spark, root, persist=False, staged=["cve_impact"])
     return severity_rescored(load.snapshot["cve_impact"], load.tables["cve_impact"])
 
 
 @job
 def run_new_products_seen(spark: SparkSession, root: str) -> DataFrame:
     """Vendor/product pairs the load adds to cve_cpe for the first time."""
-    load, _ = _planned(spark, root, persist=False)
+    load, _ = _planned(spark, root, persist=False, staged=["cve_cpe"])
     return new_products_seen(load.snapshot["cve_cpe"], load.tables["cve_cpe"])
 
 
