@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.normalize import ARRIVAL, CHILD_ITEMS
-from ..operators.upsert import last_wins
+from ..operators.upsert import last_wins, split_by_keys
 from ..operators.validate import accepted
 from ..schemas import CHILD_TABLES, KEYS, TABLES
 from ..session import job, run_dir
@@ -171,7 +171,8 @@ def load_history(store: TableStore, before: dict[str, DataFrame]) -> DataFrame:
                    .select(*key, values, "_modified_at", "folder").join(folders, "folder")
                    .where(F.col("_modified_at") == F.col("batch_ts"))
                    .select(*key, "now", "number", "label"))
-        first = (before[name].join(batches.select(*key).distinct(), key, "left_semi")
+        sent = batches.select(*key).distinct()
+        first = (split_by_keys(before[name], sent)[0].join(sent, key, "left_semi")
                  .select(*key, values, F.lit(-1).cast("long").alias("number"),
                          F.lit(None).cast("string").alias("label")))
         order = Window.partitionBy(*key).orderBy("number")
