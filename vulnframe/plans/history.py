@@ -118,7 +118,8 @@ def correct_counts(counts: DataFrame, before: dict[str, DataFrame], after: dict[
         F.col(KEYS[t][0]).alias("_touched")) for t in used]).distinct()
 
     def touched(tables):
-        return {t: tables[t].join(ids, F.col(KEYS[t][0]) == F.col("_touched"), "left_semi") for t in used}
+        return {t: split_by_keys(tables[t], ids.select(F.col("_touched").alias(KEYS[t][0])))[0]
+                .join(ids, F.col(KEYS[t][0]) == F.col("_touched"), "left_semi") for t in used}
 
     parts = [counts.select("report", "item", F.col("n").alias("old"), F.lit(0).alias("change")),
              group_counts(touched(before)).select("report", "item", F.lit(0).alias("old"), (-F.col("n")).alias("change")),
