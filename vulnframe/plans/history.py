@@ -237,8 +237,9 @@ def purge_withdrawn_children(spark: SparkSession, feed_files: DataFrame, store:
     kept = {"cves": tables["cves"]}
     for t in CHILD_TABLES:
         keys = gone.where(F.col("tbl") == t).select(F.col("cve_id").alias("_cve"), F.col("child_key").alias("_key"))
-        kept[t] = tables[t].join(keys, (F.col("cve_id") == F.col("_cve")) & (child_key(t) == F.col("_key")),
-                                 "left_anti")
+        maybe, others = split_by_keys(tables[t], keys.toDF(*KEYS[t]))
+        kept[t] = others.unionByName(maybe.join(
+            keys, (F.col("cve_id") == F.col("_cve")) & (child_key(t) == F.col("_key")), "left_anti"))
     store.write_version(version_id(default_batch_ts(feed_files), "purge"), kept)
     return gone
 
