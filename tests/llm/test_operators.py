@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vulnframe.llm import (bpe, chat, decontaminate, language_id, line_dedup, lm_scoring, simhash,
-                           spot_signatures, token_store, toxicity)
+                           spot_signatures, token_store, toxicity, words)
 
 ODD = [None, "", "   \n\n ", "one", "!!!", "A b c. " * 3000, "same text here now\nsecond line",
        "same text here now\nsecond line", "<|endoftext|>x é\x00 日本"]
@@ -103,6 +103,20 @@ def test_lines_match_brute_force(spark):
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_word_memory_splits_few_texts_at_a_time():
+    calls = []
+
+    def encode_words(found):
+        calls.append(len(found))
+        return [w.encode() for w in found]
+
+    memory = words.WordMemory(encode_words, most=500, most_letters=1000)
+    texts = [None, *(" ".join(f"w{i}x{k}" for k in range(100)) + " the" for i in range(50)), ""]
+    assert memory.encode(texts) == [(t or "").replace(" ", "").encode() for t in texts]
+    assert max(calls) < 400 and len(memory.known) < 1000
+    assert "the" in memory.known and sum(calls) == 5001
+
+
 def test_bpe_equals_the_library(spark):
     content = bpe.vocabulary()
     library = Tokenizer.from_str(content)
