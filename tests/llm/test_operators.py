@@ -103,6 +103,24 @@ def test_lines_match_brute_force(spark):
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_lines_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
+    rng = random.Random(31)
+    phrases = [prose(rng, 5) for _ in range(20)]
+    texts = [f"{prose(rng, 30)} {phrases[i % 20]} {prose(rng, 30)}" for i in range(40)]
+    compared, write = [], line_dedup.stored
+
+    def counted(rows, name):
+        found = write(rows, name)
+        if name == "line_tokens":
+            compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    got = line_dedup.drop_repeated_lines(table(spark, [*texts, texts[0] + " new"]))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [*texts, ""]
+    assert compared == [2]
+
+
 def test_word_memory_splits_few_texts_at_a_time():
     calls = []
 

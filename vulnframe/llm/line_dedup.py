@@ -5,8 +5,8 @@ similarity of their token sets is at least 0.8. A line goes if an earlier line o
 document matches it. A line of one to four words has all of them as its only token, so it
 matches lines of the same words. Lines without a word always stay.
 
-1. Screen. With any fixed order of tokens, two matching sets share one of their first
-   tokens. Only lines that share such a token with a different line go on. They are few.
+1. Screen. With any fixed order of tokens, two matching sets share some of their first
+   tokens. Only lines that share three such tokens with different lines go on. They are few.
 2. Join. The tokens of the lines left are ordered by rarity. Lines are paired by their
    first tokens, with bounds on their lengths and on the tokens' places, and verified.
    Tokens that no other line has among its first ones can't be common and don't count there.
@@ -25,10 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job
-from .columns import bind, jaccard, prefix_length
+from .columns import jaccard, prefix_length
 from .common import read_table, stored
 
 SHINGLE_WORDS = 5
+#: More than any line's words.
+_ALL = 1 << 30
+#: So many first tokens must be shared for a line to be compared, or all of a shorter line. At most
+#: four, as two matching lines of five tokens can have only four in common.
+_SHARED = 3
 SIMILARITY = 0.8
 #: Up to this many 64-bit hashes are sent to all tasks.
 _SENT_HASHES = 1_000_000
@@ -47,18 +52,21 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.when(other_space, F.split(lower, r"\s+")).otherwise(F.split(lower, " ")), "")
 
 
-def _tokens(words: Column) -> Column:
-    """Sorted distinct hashes of a line's runs of five words, or of all words of a shorter line."""
-    runs = F.transform(words, lambda _, i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
-    return F.sort_array(F.array_distinct(
-        F.slice(runs, F.lit(1), F.greatest(
-            F.size(words) - (SHINGLE_WORDS - 1), F.least(F.size(words), F.lit(1))))))
+def _with_tokens(rows: DataFrame, line: str) -> DataFrame:
+    """Add ``tokens``: sorted distinct hashes of a line's runs of five words, or of all words of a shorter line.
 
+    Hashes of one, two and four words are joined to those of five.
+    """
+    def joined(hashes: str, after: str, by: int) -> Column:
+        return F.zip_with(hashes, F.slice(after, by + 1, _ALL), lambda x, y: F.xxhash64(x, y))
 
-def _first_tokens(line: Column) -> Column:
-    """As many of a line's tokens, in the order of their hashes, as two matching lines can't both lack."""
-    return bind(_words(line), lambda words: bind(_tokens(words), lambda t: F.slice(
-        t, F.lit(1), prefix_length(F.size(t), SIMILARITY))))
+    return (rows.withColumn("_one", F.transform(_words(F.col(line)), lambda w: F.xxhash64(w)))
+            .withColumn("_two", joined("_one", "_one", 1))
+            .withColumn("_four", joined("_two", "_two", 2))
+            .withColumn("_runs", joined("_four", "_one", 4))
+            .withColumn("tokens", F.sort_array(F.array_distinct(F.slice("_runs", F.lit(1), F.greatest(
+                F.size("_one") - (SHINGLE_WORDS - 1), F.least(F.size("_one"), F.lit(1)))))))
+            .drop("_one", "_two", "_four", "_runs"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -73,46 +81,52 @@ def _sent_if_small(hashes: DataFrame) -> DataFrame:
 
 
 def _screened(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines that share a first token with a different line."""
-    first = lines.select("line", F.explode("first").alias("token"))
+    """Hashes of the lines that share enough first tokens with different lines."""
+    first = lines.select("line", F.size("first").alias("n"), F.explode("first").alias("token"))
     shared = stored(first.groupBy("token").agg(F.min("line").alias("lo"), F.max("line").alias("hi"))
                     .where("lo < hi").select("token"), "shared_tokens")
-    return stored(first.join(_sent_if_small(shared), "token", "left_semi").select("line").distinct(),
-                  "screened_lines")
+    return stored(first.join(_sent_if_small(shared), "token", "left_semi")
+                  .groupBy("line", "n").agg(F.size(F.collect_set("token")).alias("shared"))
+                  .where(F.col("shared") >= F.least("n", F.lit(_SHARED))).select("line"), "screened_lines")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The later lines of the pairs that match."""
+    """The later lines of the pairs that match. Only the tokens of paired lines are shuffled."""
+    pairs = stored(pairs.select("a", "b").distinct(), "line_pairs")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "paired_lines")
+    sets = sets.join(_sent_if_small(paired), "line", "left_semi")
     a = sets.select(F.col("line").alias("a"), F.col("tokens").alias("ta"))
     b = sets.select(F.col("line").alias("b"), F.col("tokens").alias("tb"))
-    return (pairs.select("a", "b").distinct().join(a, "a").join(b, "b")
+    return (pairs.join(a, "a").join(b, "b")
             .where(jaccard(F.col("ta"), F.col("tb")) >= SIMILARITY)
             .select(F.col("b").alias("line")).distinct())
 
 
-def _class_sizes(sets: DataFrame) -> Column:
-    """Constant array: how many tokens of all sets fall into each class."""
-    rows = (sets.select(F.explode("tokens").alias("token"))
-            .groupBy(F.pmod("token", F.lit(_CLASSES)).alias("c")).count().collect())
-    sizes = [0] * _CLASSES
-    for r in rows:
-        sizes[r["c"]] = r["count"]
-    return F.split(F.lit(",".join(map(str, sizes))), ",").cast("array<long>")
+def _by_rarity(sets: DataFrame) -> Column:
+    """The tokens of a set in ascending order of the size of their class.
+
+    A token's lowest 16 bits are its class. They give way to the class's rank, which is put
+    before the other bits, so that tokens stay distinct and sort as plain numbers.
+    """
+    rows = sets.select(F.explode("tokens").alias("token")).groupBy(
+        F.col("token").bitwiseAND(_CLASSES - 1).alias("c")).count().collect()
+    first = [0] * _CLASSES
+    for rank, r in enumerate(sorted(rows, key=lambda r: (r["count"], r["c"]))):
+        first[r["c"]] = (rank - _CLASSES // 2) << 48
+    ranks = F.split(F.lit(",".join(map(str, first))), ",").cast("array<long>")
+    return F.sort_array(F.transform("tokens", lambda t: F.get(
+        ranks, t.bitwiseAND(_CLASSES - 1).cast("int")) + F.shiftrightunsigned(t, 16)))
 
 
 def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of the lines that match a different, earlier line."""
-    sets = stored(
+    sets = stored(_with_tokens(
         _lines(docs).join(_sent_if_small(_screened(lines)), "line").groupBy("line")
-        .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.min("value").alias("value"))
-        .select("line", "place", bind(_words(F.col("value")), _tokens).alias("tokens")), "line_tokens")
-    rarity = _class_sizes(sets)
-    by_rarity = F.sort_array(F.transform("tokens", lambda t: F.struct(
-        F.get(rarity, F.pmod(t, F.lit(_CLASSES)).cast("int")).alias("n"), t.alias("token"))))
+        .agg(F.min(F.struct("id", "doc", "at")).alias("place"), F.min("value").alias("value")), "value")
+        .select("line", "place", "tokens"), "line_tokens")
     first = stored(
         sets.select("line", "place", F.size("tokens").alias("size"), F.posexplode(F.slice(
-            by_rarity, 1, prefix_length(F.size("tokens"), SIMILARITY))).alias("k", "t"))
-        .select("line", "place", "size", "k", F.col("t.token").alias("token")), "first_tokens")
+            _by_rarity(sets), 1, prefix_length(F.size("tokens"), SIMILARITY))).alias("k", "token")), "first_tokens")
     shared = first.groupBy("token").count().where("count > 1").select("token")
     order = Window.partitionBy("line").orderBy("k")
     first = stored(first.join(shared, "token", "left_semi")
@@ -145,8 +159,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = stored(_lines(texts).select(
-        "line", F.struct("id", "doc", "at").alias("place"), _first_tokens(F.col("value")).alias("first")), "lines")
+    # In the order of their hashes, two matching lines have ``_SHARED`` tokens in common among so many.
+    lines = stored(_with_tokens(_lines(texts), "value").select(
+        "line", F.struct("id", "doc", "at").alias("place"),
+        F.slice("tokens", F.lit(1), prefix_length(F.size("tokens"), SIMILARITY) + (_SHARED - 1)).alias("first")), "lines")
     places = lines.where(F.size("first") > 0).select("line", "place")
     repeated = (places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .where("first < last").select("line", "first"))
