@@ -178,6 +178,18 @@ def test_token_store_encodes_texts_and_ascends(spark, scratch):
     assert shards == sorted(shards) == list(range(6))
 
 
+def test_plain_words_of_any_alphabet_skip_normalisation():
+    content = bpe.vocabulary()
+    library = Tokenizer.from_str(content)
+    letters = [chr(c) for c in range(33, 0x530) if chr(c).isprintable()]
+    found = [w for c in letters for w in (c, f"Na{c}", f"{c}Ion", f"na{c}ion.", f"ÉTÉ{c}{c}", f"a.{c}")]
+    found += ["word***", "Été!!", "Привет,", "a'", "it's.", "a<|endoftext|>", "b=\u0338", "e\u0301", "ΣΑΣ", "\u212a\u212b", "STRAẞE"]
+    memory = token_store._library_memory.__wrapped__(content)
+    want = [np.array(library.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in found]
+    assert memory.encode(found) == want
+    assert all(map(token_store._PLAIN_WORD.fullmatch, ["word***", "Été!!", "Привет,", "łódź"]))
+
+
 def test_token_store_of_no_rows(spark, scratch):
     token_store.write_store(table(spark, []).selectExpr("doc_id", "CAST(NULL AS binary) AS ids"), f"{scratch}/s")
     assert token_store.read_store(spark, f"{scratch}/s").count() == 0

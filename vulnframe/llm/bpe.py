@@ -33,7 +33,7 @@ _NEVER = np.int64(1 << 40)
 _END = "\ue000"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -58,7 +58,7 @@ class SpeculativeBpe:
         self.normalizer, self.model = library.normalizer, library.model
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("|".join(f"({regex.escape(t)})" for t in self.added) or r"(?!)")
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
         n = len(self.tokens)
         self.formed = np.full(n, -1, np.int64)  # rank of the merge that makes a token; -1: a letter

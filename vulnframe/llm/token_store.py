@@ -12,6 +12,7 @@ one hash to the slot, however large the store is.
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import job, run_dir
-from .bpe import vocabulary
+from .bpe import byte_letters, vocabulary
 from .common import read_table, running_total
 from .words import WordMemory
 
@@ -33,8 +34,9 @@ _SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("size", "<u4")])
 SCHEMA = "shard long, n_ids long, keys binary, seeds binary, slots binary, payload binary"
 _COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
 _SHARDS_PER_GROUP = 32
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_MARKS}]?)")
+#: Latin and Cyrillic letters with one lower-case form that normalisation leaves as it is, with or
+#: without ASCII marks after them. Apostrophes and angle brackets can begin something else.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+)([!-&(-/:;=?@\[-`{-~]*)")
 
 
 def _mix(keys: np.ndarray, seed) -> np.ndarray:
@@ -208,7 +210,7 @@ def _splits_off_marks(content: str) -> bool:
 def _library_memory(content: str) -> WordMemory:
     """The ``tokenizers`` library's ids for words.
 
-    Words of plain letters, with or without a mark at the end, go to the library's model at
+    Words of plain letters, with or without marks at the end, go to the library's model at
     once; they need no normalisation but lower case. All others take its whole way.
     """
     # Spark's tasks are parallel already; threads within them only cost more.
@@ -222,20 +224,19 @@ def _library_memory(content: str) -> WordMemory:
 
     if not _splits_off_marks(content):
         return WordMemory(whole_way, most=300_000)
-    marks = dict(zip(_MARKS, whole_way(list(_MARKS)))) | {"": b""}
+    shown = byte_letters()
+    table = {c: "".join(shown[b] for b in chr(c).encode()) for c in range(128, ord("џ") + 1)}
 
     def encode_words(words: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
-        letters: dict[str, bytes] = {}
-        for word in words:
-            if plain := _PLAIN_WORD.fullmatch(word):
-                stem = plain[1].lower()
-                if stem not in letters:
-                    letters[stem] = np.array([t.id for t in model.tokenize(stem)], "<u4").tobytes()
-                found[word] = letters[stem] + marks[plain[2]]
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, whole_way(rest)))
-        return [found[w] for w in words]
+        # The whole word stands for one that isn't plain, with nothing after it.
+        cut = [p.groups() if (p := _PLAIN_WORD.fullmatch(w.lower())) else ("", w) for w in words]
+        ends = list({end for _, end in cut})
+        others = dict(zip(ends, whole_way(ends)))
+        letters = {"": b""}
+        for stem in {stem for stem, _ in cut if stem}:
+            found = model.tokenize(stem if stem.isascii() else stem.translate(table))
+            letters[stem] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        return [letters[stem] + others[end] for stem, end in cut]
 
     return WordMemory(encode_words, most=300_000)
 

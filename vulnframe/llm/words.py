@@ -47,6 +47,6 @@ class WordMemory:
         if len(self.known) > self.most:
             self.known = {w: self.known[w] for words in split for w in words if w in self.known}
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, self.encode_words(new)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
