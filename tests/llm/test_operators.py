@@ -317,6 +317,21 @@ def test_latent_space_follows_every_document(spark):
     assert not np.array_equal(*fitted)
 
 
+def test_keys_stand_for_the_same_words_everywhere():
+    rng = random.Random(18)
+    texts = [*ODD, "İstanbul ΟΔΟΣ_x² ½ 10th", "y" * 70_000 + " Ab_c é " * 9000 + "ж" * 40_000, prose(rng, 20_000)]
+    found = [(w, k) for t in texts for w, k in zip(
+        decontaminate.words_of(t), decontaminate.word_keys(t).tolist(), strict=True)]
+    assert len(set(found)) == len({w for w, _ in found}) == len({k for _, k in found})
+
+
+def test_texts_are_searched_once(spark):
+    benchmark = spark.createDataFrame([(0, "red green blue black")], "item_id long, text string")
+    found = decontaminate.leaked_documents(table(spark, ["red green blue black", "other"]), benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.collect()] == [(0, [0])]
+
+
 def test_large_benchmarks_are_searched_in_parts(spark):
     rng = random.Random(17)
     items = [prose(rng, 20) for _ in range(30)]

@@ -23,10 +23,10 @@ The benchmark is a stated set of items that every task holds; ``max_items`` boun
 
 import math
 import re
-import zlib
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -47,7 +47,9 @@ _FIT_PASSAGES = 128
 _PIECE_WORDS = 20_000
 #: Words outside the benchmark are counted in so many classes by hash, which fit into every task.
 _CLASSES = 1 << 16
-_REMEMBERED_WORDS = 200_000
+#: Characters whose words get their keys at once. Powers of the keys' factor are kept for twice as many.
+_PIECE_CHARACTERS = 1 << 15
+_FACTOR = 0x9E3779B97F4A7C15
 #: Copies are looked up by so many first words of an item, or all of a shorter one.
 _START_WORDS = 4
 
@@ -56,9 +58,9 @@ def words_of(text: str | None) -> list[str]:
     return WORDS.findall((text or "").lower())
 
 
-def common_subsequence(a: list[str], b: list[str]) -> int:
+def common_subsequence(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one integer as the row of the table."""
-    places: dict[str, int] = {}
+    places: dict = {}
     for i, w in enumerate(a):
         places[w] = places.get(w, 0) | 1 << i
     full = (1 << len(a)) - 1
@@ -69,22 +71,63 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
-class WordIds(dict):
-    """Ids of words: their place in the vocabulary, or after it the class of any other word."""
+@cache
+def _letters() -> np.ndarray:
+    """For every code point, whether words hold it."""
+    return np.fromiter((chr(c).isalnum() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
-    def __init__(self, vocabulary: dict[str, int]):
-        super().__init__(vocabulary)
-        self.vocabulary, self.known = vocabulary, len(vocabulary)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.known + _REMEMBERED_WORDS:
-            self.clear()
-            self.update(self.vocabulary)
-        self[word] = found = self.known + zlib.crc32(word.encode("utf-8", "replace")) % _CLASSES
-        return found
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the keys' factor, and of its inverse, modulo 2**64."""
+    up, down = (np.full(size, f, np.uint64).cumprod() for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    return up, down
 
-    def __reduce__(self):
-        return WordIds, (self.vocabulary,)
+
+_kept_powers = cache(_powers)
+
+
+def _piece_keys(text: str) -> np.ndarray:
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = np.zeros(len(code) + 2, bool)
+    letter[1:-1] = _letters()[code]
+    border = np.flatnonzero(letter[1:] != letter[:-1])
+    start, end = border[::2], border[1::2]
+    up, down = (_kept_powers if len(code) < 2 * _PIECE_CHARACTERS else _powers)(
+        max(len(code), 2 * _PIECE_CHARACTERS))
+    sums = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * up[:len(code)], out=sums[1:])
+    return (sums[end] - sums[start]) * down[start]
+
+
+def word_keys(text: str | None) -> np.ndarray:
+    """64-bit keys of the words that ``words_of`` finds: a polynomial of each word's characters."""
+    text = (text or "").lower()
+    found, at = [np.zeros(0, np.uint64)], 0
+    while at < len(text):
+        end = at + _PIECE_CHARACTERS
+        while end < len(text) and text[end - 1].isalnum():  # no word is cut
+            end += 1
+        found.append(_piece_keys(text[at:end]))
+        at = end
+    return np.concatenate(found)
+
+
+class Vocabulary:
+    """The benchmark's words. Ids are places among them, or after them the class of any other word."""
+
+    def __init__(self, words: list[str]):
+        keys = word_keys(" ".join(words))
+        self.known = len(words)
+        self.order = np.append(keys.argsort(), 0)
+        self.keys = np.append(np.sort(keys), np.uint64(0))
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """The ids of a text's words."""
+        keys = word_keys(text)
+        at = self.keys[:-1].searchsorted(keys)
+        group = (keys ^ keys >> np.uint64(32)) * np.uint64(_FACTOR) >> np.uint64(48)
+        return np.where((self.keys[at] == keys) & (at < self.known), self.order[at],
+                        self.known + group.astype(np.int64))
 
 
 def parts(length: int) -> list[tuple[int, int]]:
@@ -97,13 +140,14 @@ def parts(length: int) -> list[tuple[int, int]]:
 class Index:
     """Benchmark items in latent space. ``basis`` maps a word to its weighted latent vector.
 
+    ``items`` has each item's id and the ids of its words.
     ``vectors`` has a row for each part of an item, and ``owners`` that item's position.
     ``starts`` has the lengths of the items that begin with the same words, by the number and
     the key of these words; ``whole`` has the items by all their words.
     """
 
-    items: list[tuple[int, list[str]]]
-    vocabulary: WordIds
+    items: list[tuple[int, np.ndarray]]
+    vocabulary: Vocabulary
     idf: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
@@ -113,18 +157,15 @@ class Index:
     whole: dict[bytes, list[int]] = field(default_factory=dict)
 
     def __post_init__(self):
-        cut = [(item, b - a) for item, (_, words) in enumerate(self.items) for a, b in parts(len(words))]
+        cut = [(item, b - a) for item, (_, ids) in enumerate(self.items) for a, b in parts(len(ids))]
         self.owners = np.array([item for item, _ in cut], np.int64)
         lengths = {n for _, n in cut}
         self.windows = [w for w in WINDOWS if any(w <= 2 * n <= 4 * w for n in lengths)]
-        for item, (_, words) in enumerate(self.items):
-            ids, size = self.word_ids(words), min(_START_WORDS, len(words))
+        for item, (_, ids) in enumerate(self.items):
+            size = min(_START_WORDS, len(ids))
             self.starts.setdefault(size, {}).setdefault(int(_run_keys(ids, np.array([0]), size)[0]), set()).add(len(ids))
             self.whole.setdefault(ids.tobytes(), []).append(item)
 
-    def word_ids(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.vocabulary.__getitem__, words), np.int64, len(words))
-
     def latent(self, ids: np.ndarray) -> np.ndarray:
         """The words' latent vectors; the last row of the basis is zero, for all outside the benchmark."""
         return self.basis[np.minimum(ids, self.vocabulary.known)]
@@ -156,16 +197,19 @@ def _normalized(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: WordIds) -> tuple[int, np.ndarray]:
+def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[int, np.ndarray]:
     """The number of documents, and how many hold each word or class of words, over all documents."""
     size = vocabulary.known + _CLASSES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, found = 0, np.zeros(size, np.int64)
+        n, found, last = 0, np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 n += 1
-                found[[vocabulary[w] for w in set(words_of(text))]] += 1
+                ids = vocabulary.ids(text)
+                places = np.arange(len(ids))
+                last[ids] = places
+                found[ids[last[ids] == places]] += 1  # each word once
         held = np.flatnonzero(found)
         yield pd.DataFrame({"word": np.append(held, -1), "n": np.append(found[held], n)})
 
@@ -184,7 +228,8 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
     if len(rows) > max_items:
         raise ValueError(f"the benchmark has more than {max_items} items")
     items = sorted(((r[0], w) for r in rows if (w := words_of(r[1]))), key=lambda x: (x[0] is None, x))
-    vocabulary = WordIds({w: i for i, w in enumerate(sorted({w for _, ws in items for w in ws}))})
+    vocabulary = Vocabulary(sorted({w for _, ws in items for w in ws}))
+    items = [(item, vocabulary.ids(" ".join(ws))) for item, ws in items]
     known = vocabulary.known
     texts = docs.select(F.col(text_col).alias("text"))
     n_docs, df = _document_frequencies(texts, vocabulary)
@@ -203,13 +248,13 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
             len(passages), len(words)) * idf[words]
         outside = np.bincount(row[~inside], idf[ids[~inside]] ** 2, len(passages))
         a = (a / np.maximum(np.sqrt((a ** 2).sum(axis=1) + outside), 1e-9)[:, None]).astype(np.float32)
-        total[words] += weight * (a.T @ (a @ start[words]))
+        total[words] += np.float32(weight) * a.T @ (a @ start[words])
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, waiting = np.zeros(start.shape), []
         for batch in batches:
             for text in batch["text"]:
-                ids = index.word_ids(words_of(text))
+                ids = vocabulary.ids(text)
                 waiting += [ids[i:i + WINDOWS[-1]] for i in range(0, len(ids), WINDOWS[-1])]
                 if len(waiting) >= _FIT_PASSAGES:
                     for i in range(0, len(waiting), _FIT_PASSAGES):
@@ -217,13 +262,13 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
                     waiting = []
         add_product(waiting, total)
         held = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"word": held, "row": pd.Series(total[held].tolist(), dtype=object)})
+        yield pd.DataFrame({"word": held, "row": pd.Series(list(total[held]), dtype=object)})
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         word, at = np.unique(group["word"].to_numpy(), return_inverse=True)
         total = np.zeros((len(word), start.shape[1]))
         np.add.at(total, at, np.stack(group["row"].to_list()))
-        return pd.DataFrame({"word": word, "row": pd.Series(total.tolist(), dtype=object)})
+        return pd.DataFrame({"word": word, "row": pd.Series(list(total), dtype=object)})
 
     schema = "word long, row array<double>"
     sums = (texts.mapInPandas(sketch, schema).groupBy(F.col("word") % 32)
@@ -232,53 +277,52 @@ def fit_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
     for r in sums.collect():
         gathered[r["word"]] = r["row"]
     for i in range(0, len(items), 256):
-        add_product([index.word_ids(ws) for _, ws in items[i:i + 256]], gathered, _ITEM_WEIGHT)
+        add_product([ids for _, ids in items[i:i + 256]], gathered, _ITEM_WEIGHT)
     left = np.linalg.svd(gathered, full_matrices=False)[0][:, :DIMENSIONS]
     index.basis = np.vstack([left * idf[:known, None], np.zeros((1, left.shape[1]))]).astype(np.float32)
     index.vectors = _normalized(np.array(
-        [index.latent(index.word_ids(ws[a:b])).sum(axis=0) for _, ws in items for a, b in parts(len(ws))],
+        [index.latent(ids[a:b]).sum(axis=0) for _, ids in items for a, b in parts(len(ids))],
         np.float32).reshape(len(index.owners), index.basis.shape[1]))
     return index
 
 
-def near_passages(ids: np.ndarray, size: int, index: Index, min_cosine: float
-                  ) -> Iterator[tuple[int, int]]:
-    """(first word, item) for passages of ``size`` words with at least ``min_cosine`` to an item."""
-    weight = index.idf[ids].astype(np.float64) ** 2
-    inside = np.append(0, np.where(ids < index.vocabulary.known, weight, 0).cumsum())
-    total = np.append(0, weight.cumsum())
-    step = size // 4
-    start = np.arange(0, max(1, len(ids) - size + step), step)
-    end = np.minimum(start + size, len(ids))
-    share = (inside[end] - inside[start]) / np.maximum(total[end] - total[start], 1e-9)
-    start, share = start[share >= min_cosine ** 2], np.sqrt(share[share >= min_cosine ** 2])
-    for i in range(0, len(start), 256):
-        own = start[i:i + 256]
-        places = own[:, None] + np.arange(size)
-        rows = np.where(places < len(ids), ids[np.minimum(places, len(ids) - 1)], index.vocabulary.known)
-        cosine = _normalized(index.latent(rows).sum(axis=1)) @ index.vectors.T * share[i:i + 256, None]
-        for window, part in zip(*np.nonzero(cosine >= min_cosine)):
-            yield int(own[window]), int(index.owners[part])
+def near_passages(ids: np.ndarray, index: Index, min_cosine: float) -> Iterator[tuple[int, int, int]]:
+    """(first word, size, item) for the passages of all sizes with at least ``min_cosine`` to an item."""
+    n, weight = len(ids), index.idf[ids].astype(np.float64) ** 2
+    sums = np.zeros((2, n + 1 + WINDOWS[-1]))  # of the benchmark's words, and of all
+    sums[:, 1:n + 1] = np.where(ids < index.vocabulary.known, weight, 0).cumsum(), weight.cumsum()
+    sums[:, n + 1:] = sums[:, n:n + 1]
+    for size in index.windows if n else ():
+        step = size // 4
+        count = len(range(0, max(1, n - size + step), step))
+        inside, total = sums[:, size::step][:, :count] - sums[:, ::step][:, :count]
+        near = np.flatnonzero(inside >= min_cosine ** 2 * total)
+        start, share = near * step, np.sqrt(inside[near] / total[near])
+        for i in range(0, len(start), 256):
+            own = start[i:i + 256]
+            places = own[:, None] + np.arange(size)
+            rows = np.where(places < n, ids[np.minimum(places, n - 1)], index.vocabulary.known)
+            cosine = _normalized(index.latent(rows).sum(axis=1)) @ index.vectors.T * share[i:i + 256, None]
+            for window, part in zip(*np.nonzero(cosine >= min_cosine)):
+                yield int(own[window]), size, int(index.owners[part])
 
 
 def find_leaks(text: str | None, index: Index, min_cosine: float = 0.65, min_common: float = 0.8,
                answer_words: int = 5) -> list[int]:
     """Positions in ``index.items`` of the items that the text repeats."""
-    words = words_of(text)
-    all_ids = index.word_ids(words)
+    all_ids = index.vocabulary.ids(text)
     found = exact_copies(all_ids, index)
-    for at in range(0, len(words), _PIECE_WORDS):  # bounds the memory that a very long text takes
+    for at in range(0, len(all_ids), _PIECE_WORDS):  # bounds the memory that a very long text takes
         ids = all_ids[at:at + _PIECE_WORDS + 2 * WINDOWS[-1]]
-        for size in index.windows:
-            for start, item in near_passages(ids, size, index, min_cosine):
-                if item in found:
-                    continue
-                wanted = index.items[item][1]
-                passage = words[max(0, at + start - len(wanted)):at + start + size + len(wanted)]
-                answer = wanted[-answer_words:]
-                if (common_subsequence(wanted, passage) >= min_common * len(wanted)
-                        and common_subsequence(answer, passage) >= min_common * len(answer)):
-                    found.add(item)
+        for start, size, item in near_passages(ids, index, min_cosine):
+            if item in found:
+                continue
+            wanted = index.items[item][1].tolist()
+            passage = all_ids[max(0, at + start - len(wanted)):at + start + size + len(wanted)].tolist()
+            answer = wanted[-answer_words:]
+            if (common_subsequence(wanted, passage) >= min_common * len(wanted)
+                    and common_subsequence(answer, passage) >= min_common * len(answer)):
+                found.add(item)
     return sorted(found)
 
 
@@ -291,7 +335,8 @@ def leaked_items(text: Column, index: Index) -> Column:
             yield pd.Series([[index.items[i][0] for i in find_leaks(t, index)] if index.items else []
                              for t in texts], dtype=object)
 
-    return of(text)
+    # Spark would run a deterministic function twice, to filter by its result and to return it.
+    return of.asNondeterministic()(text)
 
 
 def benchmark_parts(benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text",
