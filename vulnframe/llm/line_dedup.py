@@ -45,11 +45,10 @@ _CLASSES = 1 << 16
 
 
 def _words(line: Column) -> Column:
-    """Lower-case words between white space."""
-    lower = F.lower(line)
-    other_space = reduce(or_, [F.contains(line, F.lit(c)) for c in "\t\n\x0b\f\r"])
+    """Words between white space."""
+    other_space = reduce(or_, [F.contains(line, F.lit(c)) for c in "\t\x0b\f\r"])
     # A single space needs no regular expression, which is several times faster.
-    return F.array_remove(F.when(other_space, F.split(lower, r"\s+")).otherwise(F.split(lower, " ")), "")
+    return F.array_remove(F.when(other_space, F.split(line, r"\s+")).otherwise(F.split(line, " ")), "")
 
 
 def _with_tokens(rows: DataFrame, line: str) -> DataFrame:
@@ -70,9 +69,9 @@ def _with_tokens(rows: DataFrame, line: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, id, at, value, line) for all lines; ``line`` is a hash of the value in lower case."""
-    return (docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("at", "value"))
-            .withColumn("line", F.xxhash64(F.lower("value"))))
+    """(doc, id, at, value, line) for all lines in lower case; ``line`` is a hash of the value."""
+    return (docs.select("doc", "id", F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "value"))
+            .withColumn("line", F.xxhash64("value")))
 
 
 def _sent_if_small(hashes: DataFrame) -> DataFrame:
